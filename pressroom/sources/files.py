@@ -58,3 +58,24 @@ def new_version() -> str:
     """A sortable, unique version name: UTC time to the microsecond plus a random suffix."""
     stamp = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S%f")
     return f"{stamp}-{uuid.uuid4().hex[:8]}"
+
+
+def fingerprint(spark: SparkSession, paths: list[str]) -> str:
+    """A digest of the files under ``paths`` (names, sizes, modification times), so a
+    cache built from other or changed inputs is never taken for this one."""
+    import hashlib
+
+    digest = hashlib.sha256()
+    for path in sorted(paths):
+        fs, hpath = _fs_and_path(spark, path)
+        if not fs.exists(hpath):
+            digest.update(f"{path}:missing".encode())
+            continue
+        files = fs.listFiles(hpath, True)
+        entries = []
+        while files.hasNext():
+            st = files.next()
+            entries.append(f"{st.getPath().toString()}:{st.getLen()}:{st.getModificationTime()}")
+        for e in sorted(entries):
+            digest.update(e.encode())
+    return digest.hexdigest()[:32]
