@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions.scoring import seeded_hash
+from ..sources.shipping import ship_package
 from . import scorer as S
 
 EMB_SCHEMA = "idx long, vec array<double>"
@@ -231,6 +232,7 @@ def train_scorer(
     """Fit the scorer; returns the best epoch's model and one metrics dict per
     (epoch, split). ``split_examples`` has user_idx, item_idx, features, label, split."""
     examples_path = f"{work_root}/examples"
+    ship_package(spark)
     split_examples.select("user_idx", "item_idx", "features", "label", "split").write.parquet(examples_path)
     examples = spark.read.parquet(examples_path)
     train = examples.where(F.col("split") == "train")

@@ -19,6 +19,7 @@ from ..operators import catalogue, features, indexing, interactions, prepare, sa
 from ..operators.prepare import PrepareParams
 from ..operators.sampling import SamplingParams
 from ..sources.raw import Tables
+from ..sources.shipping import ship_package
 
 
 class Inputs:
@@ -31,6 +32,7 @@ class Inputs:
         sampling_params: SamplingParams = SamplingParams(),
     ):
         self.spark = spark
+        ship_package(spark)
         self.tables_dir = tables_dir.rstrip("/")
         self.tables = Tables(spark, tables_dir)
         self.as_of = as_of

@@ -245,10 +245,8 @@ def score_user_item_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Model probability for every unread (user, indexed article) pair."""
     inp = Inputs(spark, tables_dir)
     stored = trained_model(inp)
-    pairs = unseen_pairs(stored.seen, stored.item_index)
-    rows = pairs.join(stored.item_vectors.select("item_idx", "features"), "item_idx")
-    scored = training.score_examples(rows, stored.model)
-    return scored.select("user_id", "item_id", F.col("score").alias("model_score"))
+    items = stored.item_vectors.select("item_idx", "item_id", "features")
+    return model_ranking.score_unseen_pairs(stored.model, _seen_users(stored), items)
 
 
 def rerank_candidates(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:

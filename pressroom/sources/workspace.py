@@ -13,13 +13,16 @@ from .files import new_version
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder the session names; an error when it names none."""
-    root = spark.sparkContext.getCheckpointDir()
+    """The shared checkpoint folder the session names; an error when it names none.
+
+    The configured folder (``spark.checkpoint.dir``) is preferred over the
+    per-application subfolder Spark creates inside it, so a restarted
+    application finds what an earlier run left behind."""
+    root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None) or spark.conf.get(
+        "spark.checkpoint.dir", None
+    )
     if not root:
-        root = spark.conf.get("spark.checkpoint.dir", None)
-        if root:
-            spark.sparkContext.setCheckpointDir(root)
-            root = spark.sparkContext.getCheckpointDir()
+        root = spark.sparkContext.getCheckpointDir()
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
