@@ -63,7 +63,7 @@ def stage_daily_batches(views: DataFrame, folder: str) -> list[date]:
 
 def refresh_counts(spark: SparkSession, views: DataFrame, root: str) -> DataFrame:
     """Merge every daily batch of ``views`` in date order; returns the final table."""
-    staged = f"{root}/_staged"
+    staged = f"{root}/_staged/{files.new_version()}"
     days = stage_daily_batches(views, staged)
     commit = store.latest_usable(spark, root, [COUNTS])
     for day in days:
