@@ -54,3 +54,18 @@ def approx_history_length_percentiles(user_histories: DataFrame) -> DataFrame:
         F.col("q")[1].cast("int").alias("p90"),
         F.col("q")[2].cast("int").alias("p99"),
     )
+
+
+# ---------------------------------------------------------------------------
+# DuckDB reference SQL (the exact counts the top-pages job reports)
+
+def _views_cte() -> str:
+    from ..streaming.views import CLEAN_VIEWS_CTE
+
+    return CLEAN_VIEWS_CTE
+
+
+APPROX_TOP_PAGES_SQL = f"""WITH {_views_cte()}
+SELECT row_number() OVER (ORDER BY est_views DESC, item_id)::INTEGER AS rank, item_id, est_views
+FROM (SELECT item_id, count(*)::DOUBLE AS est_views FROM clean_views GROUP BY item_id)
+ORDER BY est_views DESC, item_id LIMIT 20"""

@@ -94,3 +94,22 @@ EXPLAIN_RECOMMENDATIONS_SQL = with_ctes(
 FROM (SELECT c.*, floor((epoch(TIMESTAMP '2026-07-01 00:00:00') - epoch(r.published_at)) / 86400) AS d
       FROM cold_start c JOIN rankable_articles r USING (item_id))""",
 )
+
+
+def cold_start_minmax_sql() -> str:
+    from .indexing import INDEX_CTES
+    from .signals import READER_POPULARITY_CTE
+
+    return with_ctes(
+        INDEX_CTES + [READER_POPULARITY_CTE],
+        """SELECT row_number() OVER (ORDER BY score DESC, item_id)::INTEGER AS rank, item_id, score, popularity, recency,
+       'cold_start' AS strategy
+FROM (SELECT p.item_id, p.popularity, r.recency,
+             floor((0.7e0 * p.popularity + 0.3e0 * r.recency) * 1e6 + 0.5) / 1e6 AS score
+      FROM reader_popularity p JOIN (
+        SELECT item_id, CASE WHEN max(t) OVER () = min(t) OVER () THEN 0.0
+                             ELSE (t - min(t) OVER ())::DOUBLE / (max(t) OVER () - min(t) OVER ()) END AS recency
+        FROM (SELECT i.item_id, floor(epoch(d.published_at))::BIGINT AS t
+              FROM item_index i JOIN dated_catalogue d USING (item_id))) r USING (item_id))
+QUALIFY rank <= 10""",
+    )

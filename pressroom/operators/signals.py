@@ -173,3 +173,32 @@ FROM (SELECT item_id,
                   ELSE epoch(TIMESTAMP '2024-01-01 00:00:00')::BIGINT END AS t_seconds
       FROM current_catalogue)""",
 )
+
+READER_POPULARITY_CTE = """reader_popularity AS (
+  SELECT item_id, item_idx, n_readers,
+         CASE WHEN max(n_readers) OVER () = min(n_readers) OVER () THEN 0.5
+              ELSE (n_readers - min(n_readers) OVER ())::DOUBLE / (max(n_readers) OVER () - min(n_readers) OVER ()) END
+           AS popularity
+  FROM (SELECT i.item_id, i.item_idx, count(s.user_id) AS n_readers
+        FROM item_index i LEFT JOIN seen s USING (item_id) GROUP BY ALL))"""
+
+
+def reader_popularity_sql() -> str:
+    from .indexing import INDEX_CTES
+
+    return with_ctes(INDEX_CTES + [READER_POPULARITY_CTE], "SELECT * FROM reader_popularity")
+
+
+def decayed_popularity_sql() -> str:
+    from ..streaming.views import CLEAN_VIEWS_CTE
+
+    return with_ctes(
+        [CLEAN_VIEWS_CTE],
+        f"""SELECT item_id, n_views, decayed_views,
+       CASE WHEN max(decayed_views) OVER () = min(decayed_views) OVER () THEN 0.5
+            ELSE (decayed_views - min(decayed_views) OVER ()) / (max(decayed_views) OVER () - min(decayed_views) OVER ()) END
+         AS popularity
+FROM (SELECT item_id, count(*) AS n_views,
+             sum(pow(0.5, (epoch_us({AS_OF_SQL}) - epoch_us(viewed_at)) / 1e6 / 3600.0 / 24.0)) AS decayed_views
+      FROM clean_views GROUP BY item_id)""",
+    )

@@ -17,14 +17,15 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ..functions.times import utc_literal
 from ..operators import ranking, signals
+from ..operators.catalogue import CATALOGUE_CTES
+from ..operators.indexing import INDEX_CTES
+from ..operators.sqltext import with_ctes
 from ..operators.scaling import minmax_scaled
 from ..plans.context import Inputs
-from ..sources.workspace import job_folder
 from . import batchlog
 from .ingest import IngestPaths, ingest_tables
-from .views import CLEAN_VIEW_COLUMNS
+from .views import CLEAN_VIEWS_CTE
 
 CLEAN_VIEW_SCHEMA = (
     "view_id bigint, user_id string, user_type string, item_id string, viewed_at timestamp, "
@@ -216,3 +217,66 @@ def stream_cold_start_refresh(spark: SparkSession, tables_dir: str) -> DataFrame
     partials = run_partials(spark, paths, "item_counts", _item_partial, ITEM_SCHEMA)
     counts = partials.groupBy("item_id").agg(F.sum("n").cast("long").alias("n_views"))
     return cold_start_from_views(counts, inp.dated, inp.as_of)
+
+
+# ---------------------------------------------------------------------------
+# DuckDB reference SQL
+
+
+STREAM_VIEW_COUNTS_SQL = with_ctes(
+    [CLEAN_VIEWS_CTE],
+    """SELECT item_id, count(*) AS n_views, count(DISTINCT user_id) AS n_viewers,
+       min(viewed_at) AS first_viewed_at, max(viewed_at) AS last_viewed_at
+FROM clean_views GROUP BY item_id""",
+)
+
+STREAM_WINDOWED_POPULARITY_SQL = with_ctes(
+    [CLEAN_VIEWS_CTE],
+    """SELECT window_start, item_id, n_views,
+       CASE WHEN max(n_views) OVER w = min(n_views) OVER w THEN 0.5
+            ELSE (n_views - min(n_views) OVER w)::DOUBLE / (max(n_views) OVER w - min(n_views) OVER w) END AS popularity
+FROM (SELECT date_trunc('day', viewed_at) AS window_start, item_id, count(*) AS n_views FROM clean_views GROUP BY ALL)
+WINDOW w AS (PARTITION BY window_start)""",
+)
+
+STREAM_TRENDING_ARTICLES_SQL = with_ctes(
+    [CLEAN_VIEWS_CTE],
+    """SELECT window_start, rank, item_id, n_views FROM (
+  SELECT window_start, item_id, n_views,
+         row_number() OVER (PARTITION BY window_start ORDER BY n_views DESC, item_id)::INTEGER AS rank
+  FROM (SELECT date_trunc('hour', viewed_at) AS window_start, item_id, count(*) AS n_views FROM clean_views GROUP BY ALL))
+WHERE rank <= 10""",
+)
+
+STREAM_LATE_VIEWS_SQL = with_ctes(
+    [CLEAN_VIEWS_CTE],
+    "SELECT view_id, item_id, viewed_at, received_at, delay_seconds FROM clean_views WHERE is_late",
+)
+
+STREAM_USER_ACTIVITY_SQL = with_ctes(
+    INDEX_CTES + [CLEAN_VIEWS_CTE],
+    """SELECT v.user_id, count(*) AS n_views, count(DISTINCT item_id) AS n_items, min(viewed_at) AS first_viewed_at,
+       max(viewed_at) AS last_viewed_at, count(*) FILTER (WHERE is_late) AS n_late,
+       v.user_id IN (SELECT user_id FROM user_index) AS known_from_logs
+FROM clean_views v WHERE v.user_id IS NOT NULL GROUP BY v.user_id""",
+)
+
+STREAM_COLD_START_REFRESH_SQL = with_ctes(
+    CATALOGUE_CTES + [CLEAN_VIEWS_CTE],
+    """, counts AS (
+  SELECT item_id, n_views,
+         CASE WHEN max(n_views) OVER () = min(n_views) OVER () THEN 0.5
+              ELSE (n_views - min(n_views) OVER ())::DOUBLE / (max(n_views) OVER () - min(n_views) OVER ()) END AS popularity
+  FROM (SELECT item_id, count(*) AS n_views FROM clean_views GROUP BY item_id)),
+tiers AS (
+  SELECT item_id, CASE WHEN d <= 1 THEN 1.0 WHEN d <= 7 THEN 0.8 WHEN d <= 30 THEN 0.6 WHEN d <= 90 THEN 0.4
+                       WHEN d <= 180 THEN 0.2 ELSE 0.1 END AS recency
+  FROM (SELECT item_id, (epoch_us(TIMESTAMP '2026-07-01 00:00:00') - epoch_us(published_at)) / 1e6 / 86400.0 AS d
+        FROM dated_catalogue))
+SELECT row_number() OVER (ORDER BY score DESC, item_id)::INTEGER AS rank, item_id, n_views, score, popularity, recency,
+       'cold_start' AS strategy
+FROM (SELECT c.item_id, c.n_views, c.popularity, t.recency,
+             floor((0.7e0 * c.popularity + 0.3e0 * t.recency) * 1e6 + 0.5) / 1e6 AS score
+      FROM counts c JOIN tiers t USING (item_id))
+QUALIFY rank <= 5""",
+).replace(")\n, counts AS", "),\ncounts AS")

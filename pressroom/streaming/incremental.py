@@ -18,7 +18,7 @@ from ..functions.times import utc_date
 from ..plans.context import Inputs
 from ..sources import files, store
 from ..sources.workspace import job_folder
-from .views import clean_page_views
+from .views import CLEAN_VIEWS_CTE, clean_page_views
 
 COUNTS = "counts"
 
@@ -78,3 +78,11 @@ def refresh_view_counts_incremental(spark: SparkSession, tables_dir: str) -> Dat
     """Per-article view counts maintained by daily merges of the clean views."""
     views = clean_page_views(Inputs(spark, tables_dir).tables.page_views())
     return refresh_counts(spark, views, job_folder(spark, "view_counts"))
+
+
+# ---------------------------------------------------------------------------
+# DuckDB reference SQL
+
+
+REFRESH_VIEW_COUNTS_INCREMENTAL_SQL = f"""WITH {CLEAN_VIEWS_CTE}
+SELECT item_id, count(*) AS n_views, max(received_at::DATE) AS last_batch FROM clean_views GROUP BY item_id"""

@@ -89,3 +89,26 @@ def clean_page_views(raw_views: DataFrame) -> DataFrame:
 def quarantined_views(raw_views: DataFrame) -> DataFrame:
     """Unusable events (no page id), one per view_id."""
     return first_delivery(raw_views.where(~usable(raw_views)), RAW_VIEW_COLUMNS)
+
+
+# ---------------------------------------------------------------------------
+# DuckDB reference SQL
+
+def _strip(x: str) -> str:
+    from ..operators.sqltext import strip
+
+    return strip(x)
+
+
+CLEAN_VIEWS_CTE = f"""clean_views AS (
+  SELECT view_id, nullif({_strip('user_id')}, '') AS user_id, user_type, nullif({_strip('page')}, '') AS item_id,
+         timezone('UTC', viewed_at) AS viewed_at, timezone('UTC', received_at) AS received_at,
+         clicks, time_on_page_ms, scroll_pct, page_visits,
+         (epoch_us(received_at) - epoch_us(viewed_at)) / 1e6 AS delay_seconds,
+         (epoch_us(received_at) - epoch_us(viewed_at)) / 1e6 > 3600 AS is_late
+  FROM (SELECT *, row_number() OVER (PARTITION BY view_id ORDER BY received_at, user_id, user_type, page, viewed_at,
+                                     clicks, time_on_page_ms, scroll_pct, page_visits) AS rn
+        FROM page_views WHERE nullif({_strip('page')}, '') IS NOT NULL)
+  WHERE rn = 1)"""
+
+INGEST_PAGE_VIEWS_SQL = f"WITH {CLEAN_VIEWS_CTE}\nSELECT * FROM clean_views"

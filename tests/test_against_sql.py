@@ -18,7 +18,9 @@ from pressroom.operators import (
     ranking,
     signals,
 )
-from pressroom.plans import features_job, prepare_job, signals_job
+from pressroom.operators import approx as approx_ops
+from pressroom.plans import features_job, model_job, prepare_job, signals_job, views_job
+from pressroom.streaming import aggregates, incremental, ingest, views
 from pressroom.sources.raw import ARTICLE_COLUMNS, LOG_COLUMNS
 
 CASES = {
@@ -57,6 +59,22 @@ CASES = {
     "article_tfidf": (features_job.article_tfidf, features.ARTICLE_TFIDF_SQL),
     "article_feature_vectors": (features_job.article_feature_vectors, features.ARTICLE_FEATURE_VECTORS_SQL),
     "feature_quality": (features_job.feature_quality, features.FEATURE_QUALITY_SQL),
+    "mapping_stats": (features_job.mapping_stats, indexing.MAPPING_STATS_SQL),
+    "reader_popularity": (features_job.reader_popularity, signals.reader_popularity_sql()),
+    "cold_start_minmax": (model_job.cold_start_minmax, ranking.cold_start_minmax_sql()),
+    "unseen_candidates": (model_job.unseen_candidates, indexing.UNSEEN_CANDIDATES_SQL),
+    "user_directory_page": (model_job.user_directory_page, indexing.USER_DIRECTORY_PAGE_SQL),
+    "recent_reads": (views_job.recent_reads, indexing.RECENT_READS_SQL),
+    "decayed_popularity": (views_job.decayed_popularity, signals.decayed_popularity_sql()),
+    "approx_top_pages": (views_job.approx_top_pages, approx_ops.APPROX_TOP_PAGES_SQL),
+    "ingest_page_views": (ingest.ingest_page_views, views.INGEST_PAGE_VIEWS_SQL),
+    "stream_view_counts": (aggregates.stream_view_counts, aggregates.STREAM_VIEW_COUNTS_SQL),
+    "stream_windowed_popularity": (aggregates.stream_windowed_popularity, aggregates.STREAM_WINDOWED_POPULARITY_SQL),
+    "stream_trending_articles": (aggregates.stream_trending_articles, aggregates.STREAM_TRENDING_ARTICLES_SQL),
+    "stream_late_views": (aggregates.stream_late_views, aggregates.STREAM_LATE_VIEWS_SQL),
+    "stream_user_activity": (aggregates.stream_user_activity, aggregates.STREAM_USER_ACTIVITY_SQL),
+    "stream_cold_start_refresh": (aggregates.stream_cold_start_refresh, aggregates.STREAM_COLD_START_REFRESH_SQL),
+    "refresh_view_counts_incremental": (incremental.refresh_view_counts_incremental, incremental.REFRESH_VIEW_COUNTS_INCREMENTAL_SQL),
 }
 
 
