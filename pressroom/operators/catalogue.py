@@ -45,6 +45,31 @@ def upsert_articles(clean: DataFrame) -> DataFrame:
     return current_from_versions(article_versions(clean))
 
 
+def current_determined(clean: DataFrame, upto: str, determined: list[str]) -> DataFrame:
+    """The current version's ``determined`` columns, reading only what decides them.
+
+    The kept version maximises the keys of ``VERSION_ORDER`` in turn. A column
+    that is a function of the keys up to ``upto`` (``published_at`` of
+    ``issued_at``; ``content_text`` of ``title`` and ``caption``) is therefore
+    fixed by those keys alone, so the later keys (above all the article
+    bodies) are never read. Gives the same values as :func:`upsert_articles`."""
+    keys = VERSION_ORDER[: VERSION_ORDER.index(upto) + 1]
+    best = F.max(F.struct(*[F.col(c) for c in keys + determined])).alias("best")
+    reduced = clean.where(F.col("item_id").isNotNull()).groupBy("item_id").agg(best)
+    return reduced.select("item_id", *[F.col(f"best.{c}").alias(c) for c in determined])
+
+
+def dated_times(clean: DataFrame) -> DataFrame:
+    """Dated current articles with their publication time (no text columns read)."""
+    return current_determined(clean, "issued_at", ["published_at"]).where(F.col("published_at").isNotNull())
+
+
+def dated_texts(clean: DataFrame) -> DataFrame:
+    """Dated current articles with publication time and content text (bodies not read)."""
+    current = current_determined(clean, "caption", ["published_at", "content_text"])
+    return current.where(F.col("published_at").isNotNull())
+
+
 def dated_catalogue(current: DataFrame) -> DataFrame:
     """Current articles with a valid publication time: the training catalogue and
     the source of publication times for ranking."""

@@ -19,6 +19,11 @@ def table_bounds(df: DataFrame, value: str) -> tuple[Column, Column]:
 
 
 def minmax_scaled(df: DataFrame, value: str, out: str, when_equal: float) -> DataFrame:
-    """Adds ``out`` = ``value`` scaled to [0, 1] over all rows; ``when_equal`` when all are equal."""
-    lo, hi = table_bounds(df, value)
-    return df.withColumn(out, minmax(F.col(value), lo, hi, when_equal))
+    """Adds ``out`` = ``value`` scaled to [0, 1] over all rows; ``when_equal`` when all are equal.
+
+    The bounds are bound to a column first, so the plan holds one subquery
+    rather than one per use of ``lo`` or ``hi``."""
+    bounds = df.select(F.struct(F.min(value).alias("lo"), F.max(value).alias("hi"))).scalar()
+    with_bounds = df.withColumn("_bounds", bounds)
+    scaled = minmax(F.col(value), F.col("_bounds.lo"), F.col("_bounds.hi"), when_equal)
+    return with_bounds.withColumn(out, scaled).drop("_bounds")

@@ -227,7 +227,7 @@ def train_scorer(
     width: int,
     work_root: str,
     cfg: S.ScorerConfig = S.ScorerConfig(),
-    examples_per_shard: int = 100_000,
+    examples_per_shard: int = 25_000,
 ) -> tuple[Model, list[dict]]:
     """Fit the scorer; returns the best epoch's model and one metrics dict per
     (epoch, split). ``split_examples`` has user_idx, item_idx, features, label, split."""

@@ -63,7 +63,13 @@ class Inputs:
 
     @cached_property
     def dated(self) -> DataFrame:
-        return catalogue.dated_catalogue(self.current)
+        """Dated catalogue with publication time and content text."""
+        return catalogue.dated_texts(self.clean_articles)
+
+    @cached_property
+    def dated_times(self) -> DataFrame:
+        """Dated catalogue with publication time only; reads no text."""
+        return catalogue.dated_times(self.clean_articles)
 
     @cached_property
     def interactions(self) -> DataFrame:
@@ -76,11 +82,11 @@ class Inputs:
 
     @cached_property
     def rankable(self) -> DataFrame:
-        return signals.rankable_articles(self.dated, self.popularity, self.as_of)
+        return signals.rankable_articles(self.dated_times, self.popularity, self.as_of)
 
     @cached_property
     def labels(self) -> DataFrame:
-        return signals.recency_labels(self.dated, self.as_of)
+        return signals.recency_labels(self.dated_times, self.as_of)
 
     # -- indexes and features ----------------------------------------------
     @cached_property
@@ -93,7 +99,7 @@ class Inputs:
 
     @cached_property
     def item_index(self) -> DataFrame:
-        return indexing.index_articles(self.dated)
+        return indexing.index_articles(self.dated_times)
 
     @cached_property
     def seen(self) -> DataFrame:
@@ -113,7 +119,7 @@ class Inputs:
 
     @cached_property
     def vectors(self) -> DataFrame:
-        return features.article_feature_vectors(self.item_index, self.dated, self.tfidf, self.vocabulary)
+        return features.article_feature_vectors(self.item_index, self.dated_times, self.tfidf, self.vocabulary)
 
     # -- training sets -------------------------------------------------------
     @cached_property

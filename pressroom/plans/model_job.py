@@ -274,7 +274,7 @@ def cold_start_minmax(spark: SparkSession, tables_dir: str, k: int = 10) -> Data
     """The library's cold-start list over the whole index, read or not."""
     inp = Inputs(spark, tables_dir)
     pop = signals.reader_popularity(inp.item_index, inp.seen).select("item_id", "popularity")
-    secs = inp.item_index.join(inp.dated.select("item_id", "published_at"), "item_id").select(
+    secs = inp.item_index.join(inp.dated_times, "item_id").select(
         "item_id", F.unix_seconds("published_at").alias("t")
     )
     from ..operators.scaling import minmax_scaled

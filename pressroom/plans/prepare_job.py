@@ -87,12 +87,12 @@ def orphan_sample(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def history_catalogue_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
     inp = Inputs(spark, tables_dir)
-    return quality.history_catalogue_overlap(inp.interactions, inp.dated)
+    return quality.history_catalogue_overlap(inp.interactions, inp.dated_times)
 
 
 def history_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     inp = Inputs(spark, tables_dir)
-    return quality.history_coverage(quality.history_catalogue_overlap(inp.interactions, inp.dated))
+    return quality.history_coverage(quality.history_catalogue_overlap(inp.interactions, inp.dated_times))
 
 
 def validate_prepared_data(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -22,7 +22,7 @@ def view_popularity(spark: SparkSession, tables_dir: str) -> DataFrame:
 def recency_tiers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Step-function recency of every dated article as of 2026-07-01."""
     inp = Inputs(spark, tables_dir)
-    return signals.recency_tiers(inp.dated, inp.as_of)
+    return signals.recency_tiers(inp.dated_times, inp.as_of)
 
 
 def recency_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -39,7 +39,7 @@ def load_ranking_signals(spark: SparkSession, tables_dir: str, out_root: str | N
     """Start-up job of the ranking side: compute popularity, publication time and
     recency for every article id, write them as the signals table, and return it."""
     inp = Inputs(spark, tables_dir)
-    table = signals.ranking_signals(inp.dated, inp.popularity, inp.as_of)
+    table = signals.ranking_signals(inp.dated_times, inp.popularity, inp.as_of)
     root = out_root or job_folder(spark, "ranking_signals")
     commit = store.commit_tables(spark, root, {"signals": table})
     return store.read(spark, commit, "signals")
@@ -48,12 +48,15 @@ def load_ranking_signals(spark: SparkSession, tables_dir: str, out_root: str | N
 def system_health(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Health summary of the serving signals."""
     inp = Inputs(spark, tables_dir)
-    return signals.signal_health(signals.ranking_signals(inp.dated, inp.popularity, inp.as_of))
+    return signals.signal_health(signals.ranking_signals(inp.dated_times, inp.popularity, inp.as_of))
 
 
 def minmax_recency(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Publication time min-max scaled over the current catalogue."""
-    return signals.minmax_recency(Inputs(spark, tables_dir).current)
+    from ..operators import catalogue
+
+    current = catalogue.current_determined(Inputs(spark, tables_dir).clean_articles, "issued_at", ["published_at"])
+    return signals.minmax_recency(current)
 
 
 def cold_start_recommendations(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:

@@ -216,7 +216,7 @@ def stream_cold_start_refresh(spark: SparkSession, tables_dir: str) -> DataFrame
     paths = ingest_tables(spark, tables_dir)
     partials = run_partials(spark, paths, "item_counts", _item_partial, ITEM_SCHEMA)
     counts = partials.groupBy("item_id").agg(F.sum("n").cast("long").alias("n_views"))
-    return cold_start_from_views(counts, inp.dated, inp.as_of)
+    return cold_start_from_views(counts, inp.dated_times, inp.as_of)
 
 
 # ---------------------------------------------------------------------------
