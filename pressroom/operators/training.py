@@ -231,10 +231,8 @@ def train_scorer(
 ) -> tuple[Model, list[dict]]:
     """Fit the scorer; returns the best epoch's model and one metrics dict per
     (epoch, split). ``split_examples`` has user_idx, item_idx, features, label, split."""
-    examples_path = f"{work_root}/examples"
     ship_package(spark)
-    split_examples.select("user_idx", "item_idx", "features", "label", "split").write.parquet(examples_path)
-    examples = spark.read.parquet(examples_path)
+    examples = split_examples.select("user_idx", "item_idx", "features", "label", "split")
     train = examples.where(F.col("split") == "train")
     n_train = train.count()
     if n_train == 0:

@@ -138,3 +138,13 @@ class Inputs:
     @cached_property
     def split(self) -> DataFrame:
         return sampling.split_examples(self.examples, self.sampling)
+
+    # -- materialisation -------------------------------------------------------
+    def materialize(self, folder: str, names: list[str]) -> None:
+        """Write the named tables under ``folder`` and use the written copies from
+        now on. Later tables built from them read the files instead of
+        recomputing the lineage, and a lost executor recomputes from here."""
+        for name in names:
+            path = f"{folder}/{name}"
+            getattr(self, name).write.parquet(path)
+            self.__dict__[name] = self.spark.read.parquet(path)

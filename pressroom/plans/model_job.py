@@ -24,7 +24,8 @@ from ..operators.scorer import ScorerConfig
 from ..sources import files, store
 from ..sources.workspace import job_folder
 from .context import Inputs
-from .features_job import training_checks
+from ..operators import quality
+from .features_job import mapping_summary
 
 MODEL_TABLES = ["user_emb", "item_emb", "dense", "vocabulary", "user_index", "item_index", "seen", "item_vectors", "history"]
 
@@ -93,16 +94,22 @@ def _model_root(inp: Inputs) -> str:
 
 
 def fit_and_store(inp: Inputs, cfg: ScorerConfig = ScorerConfig(), root: str | None = None) -> StoredModel:
-    """Run the whole training job and commit the model."""
+    """Run the whole training job and commit the model.
+
+    Indexes, seen pairs, vocabulary and article vectors are written once, then
+    the split training examples; the checks, the training and the model
+    commit all read those written tables."""
     spark = inp.spark
-    training_checks(inp)
     root = root or _model_root(inp)
     params = model_params(inp, cfg)
-    width = inp.vocabulary.count()
     work = job_folder(spark, "training")
-    model, history = training.train_scorer(
-        spark, inp.split, inp.user_index, inp.item_index, width, work, cfg
-    )
+    quality.require_passed(quality.training_input_check(inp.clean_logs, inp.dated), "training input check")
+    inp.materialize(f"{work}/features", ["user_index", "item_index", "seen", "vocabulary", "vectors"])
+    quality.require_passed(mapping_summary(inp), "id mapping check")
+    inp.materialize(f"{work}/examples", ["split"])
+    quality.require_passed(sampling.example_stats(inp.split, inp.user_index, inp.item_index), "example check")
+    width = inp.vocabulary.count()
+    model, history = training.train_scorer(spark, inp.split, inp.user_index, inp.item_index, width, work, cfg)
     commit = save_model(spark, root, model, training.history_frame(spark, history), inp, params)
     return load_model(spark, commit)
 
