@@ -117,12 +117,15 @@ def fit_and_store(inp: Inputs, cfg: ScorerConfig = ScorerConfig(), root: str | N
 def trained_model(inp: Inputs, cfg: ScorerConfig = ScorerConfig()) -> StoredModel:
     """The newest committed model for these inputs and parameters, trained when none exists."""
     root = _model_root(inp)
-    commit = store.latest_usable(inp.spark, root, MODEL_TABLES, params=None)
-    wanted = model_params(inp, cfg)
+    wanted = json.dumps(model_params(inp, cfg), sort_keys=True)
+
+    def same_params(recorded: dict) -> bool:
+        stored = {k: v for k, v in recorded.items() if k != "width"}
+        return json.dumps(stored, sort_keys=True) == wanted
+
+    commit = store.latest_usable(inp.spark, root, MODEL_TABLES, match=same_params)
     if commit is not None:
-        stored = {k: v for k, v in commit.params.items() if k != "width"}
-        if json.dumps(stored, sort_keys=True) == json.dumps(wanted, sort_keys=True):
-            return load_model(inp.spark, commit)
+        return load_model(inp.spark, commit)
     return fit_and_store(inp, cfg, root)
 
 

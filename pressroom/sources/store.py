@@ -16,7 +16,9 @@ Layout::
 from __future__ import annotations
 
 import json
+from collections.abc import Callable
 from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -89,35 +91,47 @@ def commits(spark: SparkSession, root: str) -> list[Commit]:
 
 
 def latest_usable(
-    spark: SparkSession, root: str, names: list[str], params: dict | None = None
+    spark: SparkSession,
+    root: str,
+    names: list[str],
+    params: dict | None = None,
+    match: Callable[[dict], bool] | None = None,
 ) -> Commit | None:
     """The newest commit whose tables all load with their recorded, non-zero row counts.
 
     When ``params`` is given, only commits made with equal parameters count,
-    so a table set built from other inputs is never reused.
+    so a table set built from other inputs is never reused; ``match`` is a
+    looser test on the recorded parameters. Both are checked on the manifest
+    before any table is read.
     """
     for commit in reversed(commits(spark, root)):
         if params is not None and commit.params != params:
             continue
+        if match is not None and not match(commit.params):
+            continue
         if _usable(spark, commit, names):
             return commit
     return None
 
 
 def _usable(spark: SparkSession, commit: Commit, names: list[str]) -> bool:
-    for name in names:
-        path = commit.path(name)
-        if not files.is_committed(spark, path):
-            return False
-        expected = commit.counts.get(name)
-        if not expected:
-            return False
-        try:
-            if spark.read.parquet(path).count() != expected:
-                return False
-        except Exception:
-            return False
-    return True
+    """Every table finished its commit and holds its recorded row count.
+
+    All counts come from one Spark job over the tables' Parquet footers (no
+    column is read), not one job per table.
+    """
+    expected = {name: commit.counts.get(name) for name in names}
+    if not all(expected.values()):
+        return False
+    if not all(files.is_committed(spark, commit.path(name)) for name in names):
+        return False
+    try:
+        tagged = [spark.read.parquet(commit.path(name)).select(F.lit(name).alias("table")) for name in names]
+        rows = reduce(DataFrame.unionByName, tagged).groupBy("table").count().collect()
+    except Exception:
+        return False
+    found = {row["table"]: row["count"] for row in rows}
+    return all(found.get(name) == count for name, count in expected.items())
 
 
 def read(spark: SparkSession, commit: Commit, name: str) -> DataFrame:

@@ -146,6 +146,22 @@ def test_hybrid_laws(inputs, stored):
         assert keys == sorted(keys)
 
 
+def test_hybrid_lists_equal_brute_force_top_k(inputs, stored):
+    """The block tasks keep exactly the best five of all unread pairs, ties by item_id."""
+    recs = model_job.hybrid_lists(inputs, stored, 5).toPandas()
+    pairs = model_job.score_user_item_pairs(inputs.spark, inputs.tables_dir).toPandas()
+    signals = inputs.rankable.select("item_id", "popularity", "recency").toPandas()
+    full = pairs.merge(signals, on="item_id")
+    blend = 0.60 * full.model_score + 0.25 * full.popularity + 0.15 * full.recency
+    full["score"] = np.sign(blend) * np.floor(np.abs(blend) * 1e6 + 0.5) / 1e6
+    full = full[full.user_id.isin(set(recs.user_id))]
+    best = full.sort_values(["user_id", "score", "item_id"], ascending=[True, False, True]).groupby("user_id").head(5)
+    best = best.assign(rank=best.groupby("user_id").cumcount() + 1)
+    got = recs.sort_values(["user_id", "rank"])[["user_id", "rank", "item_id"]].reset_index(drop=True)
+    want = best.sort_values(["user_id", "rank"])[["user_id", "rank", "item_id"]].reset_index(drop=True)
+    pd.testing.assert_frame_equal(got, want, check_dtype=False)
+
+
 def test_block_scores_equal_plain_scores(inputs, stored):
     pairs = model_job.score_user_item_pairs(inputs.spark, inputs.tables_dir).toPandas()
     seen = stored.seen.groupBy("user_id").agg(F.count(F.lit(1)).alias("n")).toPandas().set_index("user_id").n
