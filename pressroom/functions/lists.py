@@ -17,6 +17,7 @@ from .text import strip_white_space
 _JSON_STRINGS = T.ArrayType(T.StringType())
 
 # Integers are an optional sign and decimal digits; "1.5" is not an integer.
+DECIMAL_PATTERN = r"^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\z"
 INTEGER_PATTERN = r"^[+-]?[0-9]+$"
 
 
@@ -52,6 +53,5 @@ def parse_number_list(text: Column, kind: str) -> Column:
     the list stays aligned with the history.
     """
     entries = _entries_keep_positions(text)
-    if kind == "double":
-        return F.transform(entries, lambda x: x.try_cast("double"))
-    return F.transform(entries, lambda x: F.when(x.rlike(INTEGER_PATTERN), x.try_cast(kind)))
+    pattern = DECIMAL_PATTERN if kind == "double" else INTEGER_PATTERN
+    return F.transform(entries, lambda x: F.when(x.rlike(pattern), x.try_cast(kind)))

@@ -15,7 +15,7 @@ SECONDS_PER_DAY = 86400
 
 # Catalogue and log times are written as "YYYY-MM-DD HH:MM:SS", optionally
 # followed by "+00:00" or "Z"; they are always UTC.
-TEXT_TIMESTAMP_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(\+00:00|Z)?$"
+TEXT_TIMESTAMP_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(\+00:00|Z)?\z"
 
 
 def utc(year: int, month: int = 1, day: int = 1, hour: int = 0) -> datetime:

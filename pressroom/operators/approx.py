@@ -1,6 +1,7 @@
 """Approximate analytics over page views and reading histories.
 
-Distinct readers use HyperLogLog++ (``approx_count_distinct``), quantiles
+Distinct readers use HyperLogLog sketches that stay near exact for small
+sets, quantiles
 use Spark's mergeable quantile summaries (``percentile_approx``); both are
 partial aggregates combined across tasks, so a hot article with a tenth of
 all views is summarised on the map side and never gathered in one place.
@@ -11,9 +12,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-# Relative standard deviation of the distinct-reader sketch: 1%, so a 5%
-# error bound is five standard deviations away.
-READER_RSD = 0.01
+# Size of the distinct-reader sketch (log2 of its registers): a standard
+# deviation of about 0.7%, so a 5% error bound is seven of them away.
+READER_SKETCH = 14
 
 # Quantile accuracy: the rank error of a reported quantile is about n / accuracy.
 QUANTILE_ACCURACY = 10_000
@@ -22,7 +23,7 @@ QUANTILE_ACCURACY = 10_000
 def approx_distinct_readers(views: DataFrame) -> DataFrame:
     return views.groupBy("item_id").agg(
         F.count(F.lit(1)).alias("n_views"),
-        F.approx_count_distinct("user_id", READER_RSD).cast("double").alias("readers"),
+        F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg("user_id", READER_SKETCH)), F.lit(0)).cast("double").alias("readers"),
     )
 
 

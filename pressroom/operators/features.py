@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.text import strip_white_space, terms
-from .frames import broadcast_if_bounded, side_by_side
+from .frames import side_by_side
 from .indexing import INDEX_CTES
 from .sqltext import strip, with_ctes
 
@@ -20,7 +20,7 @@ VOCABULARY_SIZE = 100
 
 def tokenize_articles(dated: DataFrame, stop_terms: DataFrame) -> DataFrame:
     """Occurrences of each non-stop term in each dated article's content text."""
-    stops = broadcast_if_bounded(stop_terms.select("term").distinct())
+    stops = stop_terms.select("term").distinct()
     tokens = dated.select("item_id", F.explode(terms(F.col("content_text"))).alias("term"))
     return (
         tokens.join(stops, "term", "left_anti")

@@ -5,9 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-# Tables smaller than this many rows may be broadcast to every task.
-BROADCAST_ROW_LIMIT = 2_000_000
-
 
 def side_by_side(*one_row_frames: DataFrame) -> DataFrame:
     """Combine single-row aggregates into one row.
@@ -24,13 +21,6 @@ def side_by_side(*one_row_frames: DataFrame) -> DataFrame:
     return base.select(*cols)
 
 
-def broadcast_if_bounded(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Hint a broadcast only after checking the table's size; otherwise leave the
-    join strategy to Spark (sort-merge, or a runtime broadcast by AQE)."""
-    n = df.count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
 def running_total_before(df: DataFrame, order: str, value: str, out: str, n_ranges: int = 64) -> DataFrame:
     """Adds ``out``: the sum of ``value`` over all rows that precede each row in ``order``.
 

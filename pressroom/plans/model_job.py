@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from ..functions.times import utc_date
 from ..operators import model_ranking, ranking, sampling, signals, training
-from ..operators.frames import broadcast_if_bounded, side_by_side
+from ..operators.frames import side_by_side
 from ..operators.scorer import ScorerConfig
 from ..sources import files, store
 from ..sources.workspace import job_folder
@@ -321,7 +321,7 @@ def serve_requests(inp: Inputs, stored: StoredModel) -> DataFrame:
     cold = requests.join(resolved, "user_id", "left_anti")
     lists = hybrid_lists(inp, stored, int(max_k), users=warm.select("user_id").distinct())
     warm_rows = warm.join(lists, "user_id").where(F.col("rank") <= F.col("k"))
-    cold_list = broadcast_if_bounded(ranking.cold_start_recommendations(inp.rankable, int(max_k)))
+    cold_list = ranking.cold_start_recommendations(inp.rankable, int(max_k))
     cold_rows = cold.where(F.col("k") > 0).select(
         "request_id", "user_id", F.explode(F.sequence(F.lit(1), F.col("k"))).alias("rank")
     ).join(cold_list, "rank")

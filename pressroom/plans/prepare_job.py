@@ -8,16 +8,20 @@ reuses a complete earlier commit and rebuilds otherwise.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import catalogue, interactions, prepare, quality
-from ..sources import raw, store
+from ..sources import files, raw, store
 from ..sources.workspace import job_folder
 from .context import Inputs
 
 PREPARED_TABLES = ["users", "items"]
 
+LOG = logging.getLogger(__name__)
+
 
 def clean_articles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Typed catalogue rows, one per export row."""
@@ -97,13 +101,19 @@ def history_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def validate_prepared_data(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each validation check with its bad-row count; failures are reported, not raised."""
+    """One row per check; checks that fail are also logged as warnings."""
     inp = Inputs(spark, tables_dir)
-    return quality.validate_prepared(
+    checks = quality.validate_prepared(
         inp.clean_logs,
         inp.clean_articles,
         quality.misaligned_histories(inp.clean_logs),
         quality.orphan_history_items(inp.interactions, inp.clean_articles),
     )
+    rows = checks.collect()
+    for row in rows:
+        if not row["passed"]:
+            LOG.warning("prepared data: check %s fails for %d rows", row["check"], row["n_bad"])
+    return spark.createDataFrame(rows, checks.schema)
 
 
 def profile_prepared_data(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -140,6 +150,12 @@ def run_manifest(raw_logs: DataFrame, users: DataFrame, raw_articles: DataFrame,
     )
 
 
+def _inputs_of(spark: SparkSession, logs_path: str, articles_path: str, params: prepare.PrepareParams) -> dict:
+    """What a prepared table set depends on; replaced input files change it."""
+    return {**params.as_dict(), "logs": logs_path, "articles": articles_path,
+            "inputs": files.fingerprint(spark, [logs_path, articles_path])}
+
+
 def prepare_tables(
     spark: SparkSession,
     logs_path: str,
@@ -157,11 +173,12 @@ def prepare_tables(
     items = prepare.clean_articles(raw_articles, params)
     manifest = run_manifest(raw_logs, users, raw_articles, items, params)
     m = manifest.first().asDict()
+    inputs = _inputs_of(spark, logs_path, articles_path, params)
     commit = store.commit_tables(
         spark,
         out_root,
         {"users": users, "items": items},
-        params={**params.as_dict(), "logs": logs_path, "articles": articles_path, "manifest": m},
+        params={**inputs, "manifest": m},
     )
     return commit, manifest
 
@@ -184,10 +201,12 @@ def prepare_or_reuse(
     spark: SparkSession, logs_path: str, articles_path: str, root: str, fmt: str = "parquet",
     params: prepare.PrepareParams = prepare.PrepareParams(),
 ) -> store.Commit:
-    """Reuse the newest complete commit under ``root`` (both tables present, loading,
-    non-empty and with their recorded counts); otherwise rebuild and commit anew.
+    """Reuse the newest complete commit under ``root`` that was made from the same input
+    files with the same parameters (both tables present, loading, non-empty and with
+    their recorded counts); otherwise rebuild and commit anew.
     A half-written run has no commit manifest, so it is never reused."""
-    commit = store.latest_usable(spark, root, PREPARED_TABLES)
+    wanted = _inputs_of(spark, logs_path, articles_path, params)
+    commit = store.latest_usable(spark, root, PREPARED_TABLES, match=lambda p: wanted.items() <= p.items())
     if commit is not None:
         return commit
     commit, _ = prepare_tables(spark, logs_path, articles_path, root, fmt, params)

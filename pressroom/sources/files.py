@@ -25,6 +25,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    fs, hpath = _fs_and_path(spark, path)
+    return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory())
+
+
 def glob_matches(spark: SparkSession, pattern: str) -> list[str]:
     """Paths matching a glob, sorted; empty when nothing matches."""
     fs, hpath = _fs_and_path(spark, pattern)

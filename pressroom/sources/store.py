@@ -136,8 +136,3 @@ def _usable(spark: SparkSession, commit: Commit, names: list[str]) -> bool:
 
 def read(spark: SparkSession, commit: Commit, name: str) -> DataFrame:
     return spark.read.parquet(commit.path(name))
-
-
-def single_row_json(df: DataFrame) -> DataFrame:
-    """Helper for manifests that hold nested values: one JSON text column."""
-    return df.select(F.to_json(F.struct(*df.columns)).alias("value"))

@@ -1,77 +1,39 @@
 """Scheduled, idempotent merge of daily page-view batches into per-article counts.
 
-The counts table is a versioned table set keyed by ``item_id``. Merging a
-day adds that day's counts to the previous version and commits a new
-version recording which days it holds; merging a day that is already in the
-table changes nothing, and a merge stopped half-way leaves no commit, so the
-next run simply merges that day again.
+The counts table is a versioned table set keyed by ``item_id`` and day of
+arrival. Merging a day replaces what the table held for it, so a day merged
+early and again when complete ends up with its full counts. A merge stopped
+half-way leaves no commit, so the next run simply merges those days again.
 """
 
 from __future__ import annotations
 
-from datetime import date
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.times import utc_date
 from ..plans.context import Inputs
-from ..sources import files, store
+from ..sources import store
 from ..sources.workspace import job_folder
 from .views import CLEAN_VIEWS_CTE, clean_page_views
 
 COUNTS = "counts"
 
 
-def merge_day(
-    spark: SparkSession, root: str, day_views: DataFrame, day: date, previous: store.Commit | None = None
-) -> store.Commit:
-    """Merge one day's views; ``previous`` is the commit to merge into (default:
-    the newest usable commit under ``root``)."""
-    if previous is None:
-        previous = store.latest_usable(spark, root, [COUNTS])
-    merged_days = list(previous.params.get("days", [])) if previous else []
-    if day.isoformat() in merged_days:
-        return previous
-    batch = day_views.groupBy("item_id").agg(F.count(F.lit(1)).alias("n_new"))
-    batch = batch.withColumn("day", F.lit(day))
-    if previous is None:
-        table = batch.select("item_id", F.col("n_new").alias("n_views"), F.col("day").alias("last_batch"))
-    else:
+def merge_days(spark: SparkSession, root: str, views: DataFrame) -> store.Commit:
+    """Merge all days that ``views`` holds into the newest usable commit under ``root``."""
+    fresh = views.groupBy("item_id", utc_date(F.col("received_at")).alias("day")).agg(F.count(F.lit(1)).alias("n_views"))
+    previous = store.latest_usable(spark, root, [COUNTS])
+    if previous is not None:
         old = store.read(spark, previous, COUNTS)
-        table = old.join(batch, "item_id", "full_outer").select(
-            "item_id",
-            (F.coalesce(F.col("n_views"), F.lit(0)) + F.coalesce(F.col("n_new"), F.lit(0))).cast("long").alias("n_views"),
-            F.greatest(F.col("last_batch"), F.when(F.col("n_new").isNotNull(), F.col("day"))).alias("last_batch"),
-        )
-    return store.commit_tables(spark, root, {COUNTS: table}, params={"days": sorted(merged_days + [day.isoformat()])})
-
-
-def stage_daily_batches(views: DataFrame, folder: str) -> list[date]:
-    """Write the views once, partitioned by the UTC date of arrival (the layout a
-    daily landing zone has), and list the days present."""
-    spark = views.sparkSession
-    views.withColumn("batch_date", utc_date(F.col("received_at"))).select("item_id", "batch_date").write.partitionBy(
-        "batch_date"
-    ).parquet(folder)
-    days = []
-    for child in files.list_children(spark, folder):
-        if child.startswith("batch_date="):
-            days.append(date.fromisoformat(child.split("=", 1)[1]))
-    return sorted(days)
+        fresh = old.join(fresh.select("day").distinct(), "day", "left_anti").unionByName(fresh)
+    return store.commit_tables(spark, root, {COUNTS: fresh})
 
 
 def refresh_counts(spark: SparkSession, views: DataFrame, root: str) -> DataFrame:
-    """Merge every daily batch of ``views`` in date order; returns the final table."""
-    staged = f"{root}/_staged/{files.new_version()}"
-    days = stage_daily_batches(views, staged)
-    commit = store.latest_usable(spark, root, [COUNTS])
-    for day in days:
-        day_views = spark.read.parquet(f"{staged}/batch_date={day.isoformat()}")
-        commit = merge_day(spark, root, day_views, day, previous=commit)
-    if commit is None:
-        return spark.createDataFrame([], "item_id string, n_views bigint, last_batch date")
-    return store.read(spark, commit, COUNTS)
+    """Merge the daily batches of ``views``; returns the counts over all days merged so far."""
+    days = store.read(spark, merge_days(spark, root, views), COUNTS)
+    return days.groupBy("item_id").agg(F.sum("n_views").cast("long").alias("n_views"), F.max("day").alias("last_batch"))
 
 
 def refresh_view_counts_incremental(spark: SparkSession, tables_dir: str) -> DataFrame:

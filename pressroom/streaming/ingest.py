@@ -2,15 +2,17 @@
 
 Two streaming queries read the landing folder with a fixed schema, in file
 order. One keeps usable events, drops repeated deliveries of a ``view_id``
-(state bounded by a watermark on ``received_at``: copies of one view share
-their arrival time) and appends the clean view table; the other appends the
-unusable events to a quarantine table. Both write through Spark's file sink,
+and appends the clean view table; the other appends the unusable events to a
+quarantine table. Files may land in any order and a repeat may come at any
+time, so the known ids are kept without a time limit and no event is dropped
+for its age. Both write through Spark's file sink,
 whose commit log and the query checkpoint make a stop-and-restart finish
 with exactly the rows of an uninterrupted run.
 """
 
 from __future__ import annotations
 
+import hashlib
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,9 +23,6 @@ from ..sources.raw import PAGE_VIEW_SCHEMA
 from ..sources.workspace import job_folder
 from .views import RAW_VIEW_COLUMNS, shape_clean, usable
 
-REDELIVERY_WINDOW = "10 minutes"
-
-
 @dataclass(frozen=True)
 class IngestPaths:
     root: str
@@ -47,8 +46,8 @@ def view_stream(spark: SparkSession, landing_dir: str, pattern: str = "*.parquet
     return reader.parquet(landing_dir)
 
 
-def _deduplicated(events: DataFrame, window: str) -> DataFrame:
-    return events.withWatermark("received_at", window).dropDuplicatesWithinWatermark(["view_id"])
+def _deduplicated(events: DataFrame) -> DataFrame:
+    return events.dropDuplicates(["view_id"])
 
 
 def start_ingest(
@@ -57,13 +56,12 @@ def start_ingest(
     paths: IngestPaths,
     pattern: str = "*.parquet",
     available_now: bool = True,
-    window: str = REDELIVERY_WINDOW,
 ) -> list[StreamingQuery]:
     """Start the clean and quarantine queries; with ``available_now`` they stop
     once everything present has been processed."""
     events = view_stream(spark, landing_dir, pattern)
-    clean = shape_clean(_deduplicated(events.where(usable(events)), window))
-    quarantine = _deduplicated(events.where(~usable(events)), window).select(*RAW_VIEW_COLUMNS)
+    clean = shape_clean(_deduplicated(events.where(usable(events))))
+    quarantine = _deduplicated(events.where(~usable(events))).select(*RAW_VIEW_COLUMNS)
     queries = []
     for name, df, out in (("clean", clean, paths.clean), ("quarantine", quarantine, paths.quarantine)):
         writer = df.writeStream.format("parquet").option("checkpointLocation", paths.checkpoint(name)).outputMode("append")
@@ -79,15 +77,16 @@ def run_ingest(spark: SparkSession, landing_dir: str, paths: IngestPaths, patter
 
 
 def ingest_tables(spark: SparkSession, tables_dir: str, root: str | None = None) -> IngestPaths:
-    """Ingest the ``page_views`` table of a folder.
+    """Ingest the ``page_views`` table of a folder, one file or a folder of part files.
 
-    The job folder is keyed by the input files, so running again resumes
-    from the checkpoint (and finds nothing new) instead of starting over."""
+    The job folder is keyed by the table's path, so running again resumes from
+    the checkpoint and reads only files that have landed since."""
+    landing = f"{tables_dir.rstrip('/')}/page_views.parquet"
     if root is None:
-        landing = f"{tables_dir.rstrip('/')}/page_views.parquet"
-        key = files.fingerprint(spark, [landing])
-        root = job_folder(spark, "page_views", key=key)
+        root = job_folder(spark, "page_views", key=hashlib.sha256(landing.encode()).hexdigest()[:32])
     paths = IngestPaths(root)
+    if files.is_folder(spark, landing):
+        return run_ingest(spark, landing, paths)
     return run_ingest(spark, tables_dir, paths, pattern="page_views.parquet")
 
 
