@@ -69,10 +69,11 @@ def anchored_pieces(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarra
 
 def _anchors(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
-        for doc_id, text in zip(batch["doc_id"], batch["text"]):
-            starts, counts, keys = anchored_pieces(hashing.as_bytes(text))
-            if len(starts):
-                yield pd.DataFrame({"doc_id": doc_id, "start": starts, "starts": counts, "anchor": keys.astype(np.int64)})
+        if len(batch):
+            found = [anchored_pieces(hashing.as_bytes(text)) for text in batch["text"]]
+            starts, counts, keys = (np.concatenate(parts) for parts in zip(*found))
+            ids = np.repeat(batch["doc_id"].to_numpy(), [len(f[0]) for f in found])
+            yield pd.DataFrame({"doc_id": ids, "start": starts, "starts": counts, "anchor": keys.astype(np.int64)})
 
 
 def _cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
