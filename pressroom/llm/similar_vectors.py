@@ -146,13 +146,17 @@ def similar_vector_groups(vectors: DataFrame, min_cosine: float = MIN_COSINE) ->
     cells = [F.floor(F.col(p) / reach) for p in places[:GRID_DIMENSIONS]]
     placed = usable.mapInPandas(_projector(directions), "vec_id long, embedding array<double>, " + ", ".join(f"{p} double" for p in places))
     ranged = keep(placed.repartitionByRange(*cells, "vec_id").withColumn("part", F.spark_partition_id()), "grid-order")
+    earlier = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = ranged.groupBy("part").count().select("part", F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("before"))
     row = F.row_number().over(Window.partitionBy("part").orderBy(*cells, "vec_id")) - 1
-    cut = keep(ranged.withColumn("nth", F.floor(row / BLOCK_ROWS)), "blocks")
+    blocks = keep(
+        ranged.withColumn("row", row).join(offsets, "part").withColumn("block", F.floor((F.col("before") + F.col("row")) / BLOCK_ROWS)), "blocks"
+    )
     bounds = [f(p).alias(f"{side}{k}") for k, p in enumerate(places) for side, f in (("lo", F.min), ("hi", F.max))]
-    boxes = keep(cut.groupBy("part", "nth").agg(*bounds).withColumn("id", F.row_number().over(Window.orderBy("part", "nth")) - 1), "boxes")
-    pairs = keep(_block_pairs(boxes.drop("part", "nth"), boxes.count(), len(places), reach), "block-pairs")
+    boxes = keep(blocks.groupBy(F.col("block").alias("id")).agg(*bounds), "boxes")
+    pairs = keep(_block_pairs(boxes, boxes.count(), len(places), reach), "block-pairs")
     sides = pairs.select("a", "b", F.explode(F.array_distinct(F.array("a", "b"))).alias("block"))
-    blocks = cut.join(boxes.select("part", "nth", F.col("id").alias("block")), ["part", "nth"]).select("vec_id", "embedding", "block")
+    blocks = blocks.select("vec_id", "embedding", "block")
     found = keep(
         blocks.join(sides, "block").groupBy("a", "b").applyInPandas(_comparer(min_cosine), "vec_id long, links long, into long"), "vector-links"
     )
