@@ -3,9 +3,11 @@
 Given how many pieces of each size are needed and the capacity of a bin, find
 filling patterns and how often to use each. A linear program over the patterns
 found so far prices the sizes; a knapsack dynamic program looks for a pattern
-worth more than one bin at these prices. The value of the best pattern also
-bounds how far the program is from its optimum, and the search ends within
-three thousandths of it. Its fractional use counts are rounded down and the pieces left over,
+worth more than one bin at these prices. The program starts from the patterns
+of a largest-first filling. The search ends when it
+needs at most a ten-thousandth more bins than a lower bound: the total size of the
+pieces, or the program's value over that of the best pattern, whichever is
+larger. The fractional use counts are rounded down and the pieces left over,
 a few per pattern, are packed largest first.
 """
 
@@ -14,7 +16,7 @@ from __future__ import annotations
 import numpy as np
 
 TOLERANCE = 1e-7
-GAP = 3e-3
+GAP = 1e-4
 MAX_STEPS_PER_SIZE = 20
 
 
@@ -49,13 +51,16 @@ def cutting_plan(demand: dict[int, int], capacity: int) -> list[tuple[dict[int,
     if not len(sizes):
         return []
     need = np.array([demand[s] for s in sizes], dtype=float)
-    patterns = np.diag(capacity // sizes).astype(float)
-    inverse = np.diag(1.0 / (capacity // sizes))
+    patterns = _first_patterns(sizes, need, capacity)
+    inverse = np.linalg.inv(patterns)
+    fewest = sizes @ need / capacity
     for _ in range(MAX_STEPS_PER_SIZE * len(sizes)):
+        uses = (inverse * need).sum(axis=1)
         worth, column = best_pattern(sizes, inverse.sum(axis=0), capacity)
-        if worth <= 1 + GAP:
+        fewest = max(fewest, uses.sum() / worth)
+        if worth <= 1 + TOLERANCE or uses.sum() <= (1 + GAP) * fewest:
             break
-        change, uses = (inverse * column).sum(axis=1), (inverse * need).sum(axis=1)
+        change = (inverse * column).sum(axis=1)
         ratio = np.where(change > TOLERANCE, np.maximum(uses, 0) / np.maximum(change, TOLERANCE), np.inf)
         leaving = int(ratio.argmin())
         patterns[:, leaving] = column
@@ -75,6 +80,24 @@ def cutting_plan(demand: dict[int, int], capacity: int) -> list[tuple[dict[int,
     return plan + _largest_first(sizes, left, capacity)
 
 
+def _first_patterns(sizes: np.ndarray, need: np.ndarray, capacity: int) -> np.ndarray:
+    """One pattern per size, as columns: largest first, each used until one of its sizes runs out.
+
+    A size that ran out stands in no later pattern, so the columns are independent and meet the need exactly.
+    """
+    left, open_sizes, patterns = need.copy(), np.ones(len(sizes), dtype=bool), np.zeros((len(sizes), len(sizes)))
+    for k in range(len(sizes)):
+        room = capacity
+        for size in np.flatnonzero(open_sizes)[::-1]:
+            patterns[size, k] = room // sizes[size]
+            room %= sizes[size]
+        uses = np.divide(left, patterns[:, k], out=np.full(len(sizes), np.inf), where=patterns[:, k] > 0)
+        gone = uses.argmin()
+        left = np.maximum(left - uses[gone] * patterns[:, k], 0)
+        open_sizes[gone] = False
+    return patterns
+
+
 def _largest_first(sizes: np.ndarray, left: np.ndarray, capacity: int) -> list[tuple[dict[int, int], int]]:
     """Fill one bin after another with the largest pieces that still fit; equal bins are made at once."""
     left, plan = left.copy(), []

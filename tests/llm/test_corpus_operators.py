@@ -74,6 +74,12 @@ def test_cutting_plan_places_every_piece():
     assert placed == demand and cutting_plan({}, 16) == []
 
 
+def test_cutting_plan_beats_largest_first_filling():
+    # Largest first gives 6+6+3, 3+3+3+3+3 and 5+5+5 in bins of 16; 5+5+6 and 3+3+5+5 fill every bin.
+    plan = cutting_plan({6: 600, 5: 1600, 3: 400}, 16)
+    assert sum(uses for _, uses in plan) <= 1.01 * (6 * 600 + 5 * 1600 + 3 * 400) / 16
+
+
 def test_packing_keeps_every_token_once(docs, rows, empty):
     path = packing.default_tokenizer()
     got = packing.pack_documents(docs, path).toPandas()
