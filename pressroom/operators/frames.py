@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+ROWS_PER_RANGE = 2_000_000
+
 
 def side_by_side(*one_row_frames: DataFrame) -> DataFrame:
     """Combine single-row aggregates into one row.
@@ -21,14 +25,18 @@ def side_by_side(*one_row_frames: DataFrame) -> DataFrame:
     return base.select(*cols)
 
 
-def running_total_before(df: DataFrame, order: str, value: str, out: str, n_ranges: int = 64) -> DataFrame:
+def running_total_before(df: DataFrame, order: str, value: str, out: str, rows_per_range: int = ROWS_PER_RANGE) -> DataFrame:
     """Adds ``out``: the sum of ``value`` over all rows that precede each row in ``order``.
 
     A single global window would put every row in one task. Instead rows are
     range-partitioned on ``order``, summed within each range, and each range
-    adds the total of the ranges before it (a table with one row per range,
-    so its broadcast is bounded by ``n_ranges``). ``order`` must be unique.
+    adds the total of the ranges before it, from a table with one row per range.
+    The number of ranges grows with the rows, so a range always fits in a task.
+    ``order`` must be unique. The input is checkpointed, because it is counted,
+    sampled for the range bounds and read again.
     """
+    df = df.checkpoint()
+    n_ranges = max(1, math.ceil(df.count() / rows_per_range))
     ranged = df.repartitionByRange(n_ranges, order).withColumn("_range", F.spark_partition_id()).checkpoint()
     totals = ranged.groupBy("_range").agg(F.sum(value).alias("_range_total"))
     offsets = totals.select(
@@ -49,7 +57,7 @@ def running_total_before(df: DataFrame, order: str, value: str, out: str, n_rang
     )
 
 
-def dense_index(keys: DataFrame, key: str, idx: str, n_ranges: int = 64) -> DataFrame:
+def dense_index(keys: DataFrame, key: str, idx: str, rows_per_range: int = ROWS_PER_RANGE) -> DataFrame:
     """Dense 0-based index of the distinct non-NULL values of ``key`` in ascending order.
 
     Built like :func:`running_total_before`: range-partition the distinct keys,
@@ -58,5 +66,5 @@ def dense_index(keys: DataFrame, key: str, idx: str, n_ranges: int = 64) -> Data
     bounds come from sampling and must not change between the two passes.
     """
     distinct = keys.select(key).where(F.col(key).isNotNull()).distinct().withColumn("_one", F.lit(1))
-    numbered = running_total_before(distinct, key, "_one", idx, n_ranges)
+    numbered = running_total_before(distinct, key, "_one", idx, rows_per_range)
     return numbered.select(key, F.col(idx).cast("long"))

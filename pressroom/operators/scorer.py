@@ -135,9 +135,17 @@ def predict_from_parts(pu, qi, w, cfg: ScorerConfig) -> np.ndarray:
     return sigmoid(z).reshape(shape[0], shape[1])
 
 
-def loss_and_grads(u, e, f, y, w, cfg: ScorerConfig, rng=None):
+def shares(rows: np.ndarray) -> np.ndarray:
+    """1 / (times each entry of ``rows`` occurs in it), as a column; the shares of a repeated row add up to 1."""
+    _, inverse, counts = np.unique(rows, return_inverse=True, return_counts=True)
+    return 1.0 / counts[inverse][:, None]
+
+
+def loss_and_grads(u, e, f, y, w, cfg: ScorerConfig, rng=None, u_share=1.0, e_share=1.0):
     """Mean binary cross-entropy plus L2, and gradients for the dense weights and
-    for each row of ``u`` and ``e``. With ``rng`` dropout is on."""
+    for each row of ``u`` and ``e``. With ``rng`` dropout is on. Where one embedding
+    stands in several rows, ``u_share`` and ``e_share`` split its L2 penalty between
+    them, so that it counts once."""
     bsz = len(y)
     x = np.concatenate([u, e, f], axis=1)
     masks = None
@@ -149,7 +157,7 @@ def loss_and_grads(u, e, f, y, w, cfg: ScorerConfig, rng=None):
         )
     z, (z1, ln1, d1, z2, ln2, d2) = _tail(x @ w["W1"] + w["b1"], w, cfg, masks)
     bce = np.mean(np.logaddexp(0.0, z) - y * z)
-    l2 = cfg.l2 * (np.sum(w["W1"] ** 2) + np.sum(w["W2"] ** 2) + np.sum(u**2) + np.sum(e**2))
+    l2 = cfg.l2 * (np.sum(w["W1"] ** 2) + np.sum(w["W2"] ** 2) + np.sum(u_share * u**2) + np.sum(e_share * e**2))
     g = {}
     dz3 = ((sigmoid(z) - y) / bsz)[:, None]
     g["W3"] = d2.T @ dz3
@@ -168,8 +176,8 @@ def loss_and_grads(u, e, f, y, w, cfg: ScorerConfig, rng=None):
     g["b1"] = dz1.sum(axis=0)
     dx = dz1 @ w["W1"].T
     k = cfg.embedding_dim
-    du = dx[:, :k] + 2 * cfg.l2 * u
-    de = dx[:, k : 2 * k] + 2 * cfg.l2 * e
+    du = dx[:, :k] + 2 * cfg.l2 * u_share * u
+    de = dx[:, k : 2 * k] + 2 * cfg.l2 * e_share * e
     return bce + l2, g, du, de
 
 
@@ -241,7 +249,9 @@ def train_shard(users, items, u_rows, i_rows, feats, labels, w, cfg: ScorerConfi
     for start in range(0, len(order), cfg.batch_size):
         b = order[start : start + cfg.batch_size]
         ur, ir = u_rows[b], i_rows[b]
-        loss, g, du, de = loss_and_grads(users[ur], items[ir], feats[b], labels[b], w, cfg, rng)
+        loss, g, du, de = loss_and_grads(
+            users[ur], items[ir], feats[b], labels[b], w, cfg, rng, u_share=shares(ur), e_share=shares(ir)
+        )
         opt.update_dense(w, g)
         opt.update_rows(users, "u", ur, du)
         opt.update_rows(items, "i", ir, de)

@@ -22,7 +22,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -124,6 +124,12 @@ def with_shards(examples: DataFrame, n_shards: int, cfg: S.ScorerConfig) -> Data
     return examples.withColumn("shard", F.pmod(seeded_hash(cfg.seed + 11, F.col("user_idx")), F.lit(n_shards)))
 
 
+def _weighted_mean(value: Column) -> Column:
+    """Mean of ``value`` weighted by ``weight``; decimal sums give the same result in any order."""
+    total = F.sum((F.col("weight") * value).cast("decimal(28,12)"))
+    return total.cast("double") / F.sum("weight")
+
+
 def train_epoch(
     spark: SparkSession, train_examples: DataFrame, model: Model, lr: float, epoch: int, folder: str
 ) -> tuple[DataFrame, DataFrame, dict]:
@@ -141,27 +147,21 @@ def train_epoch(
     )
     trained.write.parquet(f"{folder}/shards")
     out = spark.read.parquet(f"{folder}/shards")
-    dense_rows = out.where(F.col("kind") == "dense").select("weight", "vec").collect()
-    total = sum(r["weight"] for r in dense_rows)
-    dense_vec = sum(np.asarray(r["vec"]) * r["weight"] for r in dense_rows) / max(total, 1)
-    dense = unpack(dense_vec, model.width, cfg)
+    weights = (
+        out.where(F.col("kind") == "dense")
+        .select("weight", F.posexplode("vec").alias("slot", "value"))
+        .groupBy("slot").agg(_weighted_mean(F.col("value")).alias("value"))
+    )
+    dense = unpack([r["value"] for r in weights.orderBy("slot").collect()], model.width, cfg)
 
     users = out.where(F.col("kind") == "user").select(F.col("idx").alias("user_idx"), F.col("vec").alias("new"))
     user_emb = model.user_emb.join(users, "user_idx", "left").select(
         "user_idx", F.coalesce(F.col("new"), F.col("vec")).alias("vec")
     )
-    parts = (
-        out.where(F.col("kind") == "item")
-        .groupBy(F.col("idx").alias("item_idx"))
-        .agg(F.sum("weight").alias("w"), F.collect_list(F.struct("weight", "vec")).alias("parts"))
-    )
-    slots = F.sequence(F.lit(0), F.lit(cfg.embedding_dim - 1))
-    averaged = parts.select(
-        "item_idx",
-        F.transform(
-            slots,
-            lambda j: F.aggregate("parts", F.lit(0.0), lambda acc, p: acc + p["weight"] * p["vec"][j]) / F.col("w"),
-        ).alias("new"),
+    slots = [_weighted_mean(F.col("vec")[j]).alias(f"slot_{j}") for j in range(cfg.embedding_dim)]
+    averaged = (
+        out.where(F.col("kind") == "item").groupBy(F.col("idx").alias("item_idx")).agg(*slots)
+        .select("item_idx", F.array(*(f"slot_{j}" for j in range(cfg.embedding_dim))).alias("new"))
     )
     item_emb = model.item_emb.join(averaged, "item_idx", "left").select(
         "item_idx", F.coalesce(F.col("new"), F.col("vec")).alias("vec")
@@ -227,7 +227,7 @@ def train_scorer(
     width: int,
     work_root: str,
     cfg: S.ScorerConfig = S.ScorerConfig(),
-    examples_per_shard: int = 25_000,
+    examples_per_shard: int = 100_000,
 ) -> tuple[Model, list[dict]]:
     """Fit the scorer; returns the best epoch's model and one metrics dict per
     (epoch, split). ``split_examples`` has user_idx, item_idx, features, label, split."""

@@ -56,14 +56,15 @@ def test_view_times_cleaning(spark):
 def test_dense_index_is_dense_and_ordered(spark):
     ids = ["u10", "u2", "u1", None, "u2", "ü", "a"]
     df = spark.createDataFrame([(i,) for i in ids], "user_id string").repartition(3)
-    out = frames.dense_index(df, "user_id", "user_idx", n_ranges=4).orderBy("user_idx").toPandas()
-    assert list(out.user_id) == sorted({i for i in ids if i is not None})
-    assert list(out.user_idx) == list(range(len(out)))
+    for rows_per_range in (1, 2, 100):
+        out = frames.dense_index(df, "user_id", "user_idx", rows_per_range).orderBy("user_idx").toPandas()
+        assert list(out.user_id) == sorted({i for i in ids if i is not None})
+        assert list(out.user_idx) == list(range(len(out)))
 
 
 def test_running_total_before(spark):
     df = spark.createDataFrame([(i, i % 3 + 1) for i in range(50)], "k long, v long")
-    got = frames.running_total_before(df, "k", "v", "before", n_ranges=5).orderBy("k").toPandas()
+    got = frames.running_total_before(df, "k", "v", "before", rows_per_range=10).orderBy("k").toPandas()
     expect = (got.v.cumsum() - got.v).tolist()
     assert got.before.tolist() == expect
 

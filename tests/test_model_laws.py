@@ -52,6 +52,27 @@ def test_gradients_match_finite_differences():
     assert abs((scorer.loss_and_grads(u, e2, f, y, w, cfg)[0] - loss) / h - de[4, 1]) < 1e-4
 
 
+def test_penalty_counts_once_for_a_repeated_embedding():
+    cfg = scorer.ScorerConfig()
+    rng = np.random.default_rng(2)
+    w = scorer.init_dense(3, cfg)
+    users, items = rng.normal(0, 0.3, (2, 16)), rng.normal(0, 0.3, (3, 16))
+    ur, ir = np.array([0, 0, 0, 1]), np.array([0, 1, 2, 2])
+    f, y = rng.random((4, 3)), np.array([1, 0, 1, 0.0])
+
+    def loss(table):
+        return scorer.loss_and_grads(table[ur], items[ir], f, y, w, cfg, None, scorer.shares(ur), scorer.shares(ir))
+
+    total, _, du, _ = loss(users)
+    moved = users.copy()
+    moved[0, 5] += 1e-6
+    assert abs((loss(moved)[0] - total) / 1e-6 - du[ur == 0, 5].sum()) < 1e-4
+    without = scorer.loss_and_grads(users[ur], items[ir], f, y, w, cfg, None, 0.0, 0.0)
+    penalty = cfg.l2 * (np.sum(users**2) + np.sum(items**2))
+    assert np.isclose(total - without[0], penalty)
+    assert np.allclose(du[ur == 0].sum(axis=0) - without[2][ur == 0].sum(axis=0), 2 * cfg.l2 * users[0])
+
+
 def test_split_first_layer_equals_full_forward():
     cfg = scorer.ScorerConfig()
     rng = np.random.default_rng(1)
