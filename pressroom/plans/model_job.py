@@ -198,31 +198,19 @@ def _rankable_items(inp: Inputs, stored: StoredModel) -> DataFrame:
     return (
         inp.rankable.join(stored.item_index, "item_id")
         .join(stored.item_vectors.select("item_idx", "features"), "item_idx")
-        .select("item_idx", "item_id", "features", "popularity", "recency", "published_at")
+        .select("item_idx", "item_id", "features", "popularity", "recency", utc_date(F.col("published_at")).alias("published_on"))
     )
 
 
 def hybrid_lists(inp: Inputs, stored: StoredModel, k: int, users: DataFrame | None = None) -> DataFrame:
-    """Top-k model lists over unread rankable articles for users with a resolved history."""
+    """Model lists over unread rankable articles for users with a resolved history:
+    ``k`` articles each, or, for the given ``users`` (user_id, k), as many as each asks for."""
     seen_users = _seen_users(stored)
-    if users is not None:
-        seen_users = seen_users.join(users, "user_id", "left_semi")
-    items = _rankable_items(inp, stored)
-    top = model_ranking.rank_with_model(stored.model, seen_users.select("user_idx", "seen"), items, k, exclude_seen=True)
-    return (
-        top.join(seen_users.select("user_idx", "user_id"), "user_idx")
-        .join(items.select("item_idx", "popularity", "recency", "published_at"), "item_idx")
-        .select(
-            "user_id",
-            "rank",
-            "item_id",
-            "score",
-            "model_score",
-            "popularity",
-            "recency",
-            utc_date(F.col("published_at")).alias("published_on"),
-            F.lit(ranking.MODEL).alias("strategy"),
-        )
+    seen_users = seen_users.withColumn("k", F.lit(k)) if users is None else seen_users.join(users, "user_id")
+    top = model_ranking.rank_with_model(stored.model, seen_users, _rankable_items(inp, stored), exclude_seen=True)
+    return top.select(
+        "user_id", "rank", "item_id", "score", "model_score", "popularity", "recency", "published_on",
+        F.lit(ranking.MODEL).alias("strategy"),
     )
 
 
@@ -270,13 +258,11 @@ def rerank_candidates(spark: SparkSession, tables_dir: str, k: int = 10) -> Data
     from ..operators.scaling import minmax_scaled
 
     items = minmax_scaled(secs, "t", "recency", 0.0).join(pop, "item_idx")
-    users = _seen_users(stored).select("user_idx", F.lit(None).cast("array<long>").alias("seen"))
-    top = model_ranking.rank_with_model(stored.model, users, items, k, exclude_seen=False)
-    return (
-        top.join(_seen_users(stored).select("user_idx", "user_id"), "user_idx")
-        .join(items.select("item_idx", "popularity", "recency"), "item_idx")
-        .select("user_id", "rank", "item_id", "score", "model_score", "popularity", "recency",
-                F.lit(ranking.MODEL).alias("strategy"))
+    users = _seen_users(stored).withColumn("k", F.lit(k))
+    top = model_ranking.rank_with_model(stored.model, users, items, exclude_seen=False)
+    return top.select(
+        "user_id", "rank", "item_id", "score", "model_score", "popularity", "recency",
+        F.lit(ranking.MODEL).alias("strategy"),
     )
 
 
@@ -319,7 +305,8 @@ def serve_requests(inp: Inputs, stored: StoredModel) -> DataFrame:
     resolved = stored.seen.select("user_id").distinct()
     warm = requests.join(resolved, "user_id", "left_semi")
     cold = requests.join(resolved, "user_id", "left_anti")
-    lists = hybrid_lists(inp, stored, int(max_k), users=warm.select("user_id").distinct())
+    longest = warm.groupBy("user_id").agg(F.max("k").alias("k")).where(F.col("k") > 0)
+    lists = hybrid_lists(inp, stored, int(max_k), users=longest)
     warm_rows = warm.join(lists, "user_id").where(F.col("rank") <= F.col("k"))
     cold_list = ranking.cold_start_recommendations(inp.rankable, int(max_k))
     cold_rows = cold.where(F.col("k") > 0).select(

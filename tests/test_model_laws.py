@@ -13,9 +13,10 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from pressroom.operators import model_ranking, scorer, training
-from pressroom.plans import model_job
+from pressroom.operators import model_ranking, sampling, scorer, training
+from pressroom.plans import model_job, signals_job
 from pressroom.plans.context import Inputs
+from pressroom.streaming.views import clean_page_views
 
 
 @pytest.fixture(scope="module")
@@ -221,3 +222,74 @@ def test_serving_routes_by_history(inputs, stored):
 def test_model_round_trip_gives_identical_scores(spark, sf001):
     result = model_job.save_and_reload_model(spark, sf001).toPandas()
     assert result.identical.all(), result
+
+
+def test_lists_do_not_depend_on_buckets_and_blocks(inputs, stored):
+    users = model_job._seen_users(stored).withColumn("k", F.pmod("user_idx", F.lit(4)).cast("int"))
+    items = model_job._rankable_items(inputs, stored)
+
+    def lists(n_buckets, n_blocks):
+        top = model_ranking.rank_with_model(stored.model, users, items, True, n_buckets=n_buckets, n_blocks=n_blocks)
+        return top.select("user_id", "rank", "item_id", "published_on").orderBy("user_id", "rank").toPandas()
+
+    whole = lists(1, 1)
+    pd.testing.assert_frame_equal(whole, lists(3, 4))
+    asked = users.where("k > 0").select("user_id", "k").toPandas().set_index("user_id").k
+    assert whole.groupby("user_id").size().equals(asked.sort_index().rename(None).astype("int64"))
+
+
+def test_coverage_hits_and_diversity_of_the_lists(spark, sf001, inputs, stored):
+    recs = model_job.hybrid_lists(inputs, stored, 5).select("user_id", "item_id").toPandas()
+    cold = signals_job.cold_start_recommendations(spark, sf001).toPandas()
+    coverage = model_job.catalogue_coverage(spark, sf001).first()
+    assert coverage.n_recommended == len(set(recs.item_id) | set(cold.item_id))
+    assert coverage.coverage == coverage.n_recommended / inputs.rankable.count()
+
+    views = clean_page_views(inputs.tables.page_views()).select("user_id", "item_id").dropna(subset=["user_id"]).toPandas()
+    seen = set(zip(views.user_id, views.item_id))
+    hits = {u for u, i in zip(recs.user_id, recs.item_id) if (u, i) in seen}
+    rate = model_job.holdout_hit_rate(spark, sf001).first()
+    assert (rate.n_users, rate.n_hits) == (len(set(recs.user_id) & set(views.user_id)), len(hits))
+
+    vectors = stored.item_vectors.select("item_id", "features").toPandas().set_index("item_id").features
+    got = model_job.recommendation_diversity(spark, sf001).toPandas().set_index("user_id")
+    for user, items in list(recs.groupby("user_id").item_id)[:20]:
+        v = np.stack([np.asarray(vectors[i]) for i in items])
+        v = v / np.maximum(np.linalg.norm(v, axis=1, keepdims=True), 1e-300)
+        pairs = [v[a] @ v[b] for a in range(len(v)) for b in range(a)]
+        assert np.isclose(got.diversity[user], 1 - np.mean(pairs))
+
+
+def test_reranking_blends_within_the_whole_index(spark, sf001, stored):
+    top = model_job.rerank_candidates(spark, sf001).toPandas()
+    assert (top.groupby("user_id").size() == min(10, stored.item_index.count())).all()
+    blend = 0.60 * top.model_score + 0.25 * top.popularity + 0.15 * top.recency
+    assert np.allclose(top.score, blend, atol=1e-6)
+    assert top.recency.between(0, 1).all() and top.popularity.between(0, 1).all()
+
+
+def test_feed_repeats_what_was_served(spark, sf001, inputs, stored):
+    served = model_job.serve_requests(inputs, stored).toPandas().sort_values(["request_id", "rank"])
+    want = served.groupby("request_id").item_id.agg(list)
+    feed = model_job.recommendation_feed(spark, sf001).toPandas().set_index("request_id")
+    assert len(feed) == inputs.tables.requests().select("request_id").distinct().count()
+    for request, row in feed.iterrows():
+        assert [r.item_id for r in row.results] == want.get(request, [])
+        assert row.n_results == len(row.results)
+
+
+def test_cap_admits_whole_users_until_it_is_reached(spark):
+    rows = [(u, i) for u in range(20) for i in range(u % 4 + 1)]
+    pairs = spark.createDataFrame(rows, "user_idx long, item_idx long")
+    kept = sampling.cap_examples(pairs, sampling.SamplingParams(max_total=17)).toPandas()
+    sizes = kept.groupby("user_idx").size()
+    assert all(n == u % 4 + 1 for u, n in sizes.items())
+    assert 17 <= len(kept) < 17 + 4
+
+
+def test_example_stats_count_and_judge(spark):
+    examples = spark.createDataFrame([(0, 0, 1.0), (0, 2, 0.0), (2, 1, 0.0)], "user_idx long, item_idx long, label double")
+    stats = sampling.example_stats(examples, spark.range(4), spark.range(3)).first()
+    assert tuple(stats) == (3, 1, 2, 2, 2, 2, 2, True)
+    assert not sampling.example_stats(examples, spark.range(2), spark.range(3)).first().passed
+    assert not sampling.example_stats(examples.limit(0), spark.range(2), spark.range(3)).first().passed
