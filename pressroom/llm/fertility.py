@@ -3,8 +3,8 @@
 Counts of words, symbols and repetition give a first verdict. A public
 vocabulary gives the second: how many characters a token covers, what share of
 the tokens are raw bytes and how varied the tokens are. Ordinary text of a
-language lies in a band on each measure; the bands come from all documents of
-that language that pass the first verdict, and only far outliers are rejected.
+language lies in a band on each measure; the spread of all documents of that
+language that pass the first verdict sets its width.
 """
 
 from __future__ import annotations
@@ -27,9 +27,10 @@ MIN_WORDS = 50
 MAX_REPEATED_PCT = 50
 SYMBOLS = np.isin(np.arange(256), list(b"#*$%&|<>"))
 MEASURES = ["chars_per_token", "byte_share", "token_entropy"]
-# A band reaches this many quartile distances beyond the quartiles, and at least this far.
-REACH = 4.0
-LEAST_REACH = {"chars_per_token": 0.5, "byte_share": 0.05, "token_entropy": 1.5}
+# A band reaches this many quartile distances beyond the quartiles. The least reach only
+# matters where most texts measure the same, so that a small difference rejects none.
+REACH = 3.0
+LEAST_REACH = {"chars_per_token": 0.05, "byte_share": 0.05, "token_entropy": 0.3}
 MAX_CACHED_WORDS = 500_000
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 

@@ -185,16 +185,44 @@ def test_quality_model_separates_held_out_texts(spark, empty):
     assert quality_classifier.train_quality_model(empty, labels.limit(0)).constant == 1.0
 
 
+PIECES = packing.default_tokenizer().replace("word_bpe_49k.json", "piece_bpe_32k.model")
+
+
+def inside_bands(judged):
+    """Whether each document lies within three quartile distances of its language's quartiles on every measure."""
+    inside = {r.doc_id: True for r in judged}
+    for measure, least in [("chars_per_token", 0.05), ("byte_share", 0.05), ("token_entropy", 0.3)]:
+        for lang in {r.lang for r in judged}:
+            own = [r for r in judged if r.lang == lang]
+            passed = [r[measure] for r in own if not r.base_failed]
+            low, high = np.quantile(passed, [0.25, 0.75], method="inverted_cdf") if passed else (-np.inf, np.inf)
+            reach = max(3 * (high - low), least) if passed else 0
+            for r in own:
+                inside[r.doc_id] &= bool(low - reach <= r[measure] <= high + reach)
+    return inside
+
+
+def test_texts_with_abnormal_tokens_are_rejected(spark):
+    rng = random.Random(5)
+    texts = [" ".join(prose(rng, 150)) for _ in range(40)]
+    # Made-up junk: symbols after every word, and letters no vocabulary piece covers.
+    texts += [" ".join(f"{w}{sign * 3}" for w in prose(rng, 150)) for sign in "*$%"] + [" ".join("\U00012000" * rng.randint(1, 9) + w for w in prose(rng, 150))]
+    judged = fertility.judge_documents(spark.createDataFrame([(k, "en", t) for k, t in enumerate(texts)], "doc_id long, lang string, text string"), PIECES).collect()
+    assert not any(r.base_failed for r in judged)
+    assert {r.doc_id for r in judged if not r.kept} == {40, 41, 42, 43}
+
+
 def test_word_counts_match_plain_counting(docs, rows, empty):
-    model = packing.default_tokenizer().replace("word_bpe_49k.json", "piece_bpe_32k.model")
-    for r in fertility.judge_documents(docs, model).collect():
+    judged = fertility.judge_documents(docs, PIECES).collect()
+    inside = inside_bands(judged)
+    for r in judged:
         text = rows[r.doc_id][1] or ""
         words = re.findall("[^\x20\x09-\x0D]+", text)
         windows = Counter(zip(words, words[1:], words[2:]))
         covered = {k + j for k in range(len(words) - 2) for j in range(3) if windows[tuple(words[k : k + 3])] > 1}
         assert (r.n_words, r.word_chars, r.n_repeat_words) == (len(words), sum(map(len, words)), len(covered))
-        assert r.kept == (not r.base_failed)
-    assert fertility.judge_documents(empty, model).count() == 0
+        assert r.kept == (not r.base_failed and inside[r.doc_id])
+    assert fertility.judge_documents(empty, PIECES).count() == 0
 
 
 def test_similar_vectors_match_brute_force(spark):
