@@ -149,6 +149,16 @@ def test_repeated_sentences_go_after_their_first_occurrence(spark):
     assert got[3].text is None and got[4].text == "" and got[5].text == "Short. Short."
 
 
+def test_repeated_clauses_go_from_the_middle_of_sentences(spark):
+    words = [f"w{k}" for k in range(90)]
+    passage = f"{' '.join(words[:30])}, {' '.join(words[30:60])}"
+    alone = f"{' '.join(words[60:85])}, {' '.join(words[85:])}"
+    texts = [f"One begins, {passage}, and ends.", f"Two: {passage}; so it goes on.", alone, alone, " ".join(words[:19]), " ".join(words[:19])]
+    got = repeated_sentences.remove_repeated_sentences(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).orderBy("doc_id").collect()
+    assert [r.text for r in got] == [texts[0], "Two: so it goes on.", alone, "", texts[4], texts[5]]
+    assert [(r.n_sentences, r.n_removed) for r in got] == [(1, 0), (1, 1), (1, 0), (1, 1), (1, 0), (1, 0)]
+
+
 def test_mix_meets_targets_and_repeats_exactly(docs, empty):
     got = mixing.mix_sources(docs).toPandas()
     sources = got.groupby("source", dropna=False).agg(size=("source_size", "first"), target=("target", "first"), taken=("taken", "sum"))
