@@ -4,7 +4,9 @@ A string's anchor is the 48-byte window inside it with the smallest hash, so
 equal strings have equal anchors. The strings of a text that share an anchor
 form a short piece. Only pieces whose anchor occurs again can hold a repeat;
 they meet under it, equal pieces are merged at once, and the suffixes of those
-that differ are sorted to compare neighbours.
+that differ are sorted to compare neighbours. An anchor with more pieces than
+one task should sort, such as one in a passage that much of the corpus shares,
+has its strings dealt out by their own hashes instead.
 """
 
 from __future__ import annotations
@@ -97,6 +99,29 @@ def _compare(rows: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame({"doc_id": rows["doc_id"].to_numpy()[of], "first": first + offset, "after": after + offset})[single]
 
 
+def _strings(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Every string of the pieces as 128 bits of hash, with its place."""
+    for batch in batches:
+        if len(batch):
+            sizes = batch["piece"].map(len).to_numpy()
+            ends = np.cumsum(sizes)
+            data = np.frombuffer(b"".join(batch["piece"]), dtype=np.uint8)
+            places = np.flatnonzero(np.repeat(ends, sizes) - np.arange(len(data)) >= LENGTH)
+            of = np.searchsorted(ends, places, side="right")
+            # x * (2x + 1) permutes the byte values, which makes the second hash independent of the first.
+            one, two = (hashing.windows(hashing.running(d), LENGTH)[places].astype(np.int64) for d in (data, data * (2 * data + 1)))
+            at = batch["start"].to_numpy()[of] + places - (ends - sizes)[of]
+            yield pd.DataFrame({"one": one, "two": two, "doc_id": batch["doc_id"].to_numpy()[of], "first": at, "copies": batch["copies"].to_numpy()[of]})
+
+
+def _repeated_strings(pieces: DataFrame) -> DataFrame:
+    """What ``_compare`` finds, by counting hashes: no task needs all pieces of an anchor."""
+    strings = keep(pieces.select("piece", "doc_id", "start", "copies").mapInPandas(_strings, "one long, two long, doc_id long, first long, copies long"), "strings")
+    repeated = strings.groupBy("one", "two").count().where("count > 1")
+    found = strings.where("copies = 1").join(repeated, ["one", "two"], "left_semi")
+    return found.select("doc_id", "first", (F.col("first") + 1).alias("after"))
+
+
 def _strip(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         rows = []
@@ -141,8 +166,13 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
         texts.groupBy("anchor", "piece").agg(F.count("*").alias("copies"), F.min("doc_id").alias("doc_id"), F.min("start").alias("start")), "pieces"
     )
     tasks = max(1, pieces.count() // PIECES_PER_TASK_GROUP)
-    compared = pieces.withColumn("task", F.pmod(F.xxhash64("anchor"), F.lit(tasks))).groupBy("task")
-    partly = keep(compared.applyInPandas(_compare, "doc_id long, first long, after long"), "partly")
+    crowded = keep(pieces.groupBy("anchor").count().where(F.col("count") > PIECES_PER_TASK_GROUP).select("anchor"), "crowded")
+    sorted_here = pieces.join(F.broadcast(crowded), "anchor", "left_anti")
+    compared = sorted_here.withColumn("task", F.pmod(F.xxhash64("anchor"), F.lit(tasks))).groupBy("task")
+    partly = compared.applyInPandas(_compare, "doc_id long, first long, after long")
+    if not crowded.isEmpty():
+        partly = partly.union(_repeated_strings(pieces.join(F.broadcast(crowded), "anchor", "left_semi")))
+    partly = keep(partly, "partly")
     single = pieces.where("copies = 1").select("doc_id", "start")
     wholly = suspects.join(single, ["doc_id", "start"], "left_anti").select("doc_id", F.col("start").alias("first"), (F.col("start") + F.col("starts")).alias("after"))
     runs = partly.union(wholly).groupBy("doc_id").agg(F.collect_list(F.struct("first", "after")).alias("runs"))

@@ -127,8 +127,7 @@ def test_repeated_starts_match_brute_force():
         assert got.tolist() == [bool(s) and count[s] > 1 for s in starts]
 
 
-def test_repeated_passages_match_brute_force(docs, rows, empty):
-    data = {r[0]: (r[1] or "").encode() for r in rows}
+def check_removed_passages(docs, data):
     count = Counter(b[k : k + 200] for b in data.values() for k in range(len(b) - 199))
     for r in repeated_passages.remove_repeated_passages(docs).collect():
         own = data[r.doc_id]
@@ -138,9 +137,28 @@ def test_repeated_passages_match_brute_force(docs, rows, empty):
                 gone[k : k + 200] = True
         assert (r.n_bytes, r.n_removed) == (len(own), gone.sum())
         assert bytes(r.kept) == np.frombuffer(own, np.uint8)[~gone].tobytes()
+
+
+def test_repeated_passages_match_brute_force(docs, rows, empty):
+    check_removed_passages(docs, {r[0]: (r[1] or "").encode() for r in rows})
     assert repeated_passages.remove_repeated_passages(empty).count() == 0
 
 
+def test_no_task_compares_all_surroundings_of_a_common_passage(spark, monkeypatch):
+    rng = random.Random(6)
+    shared = " ".join(prose(rng, 60))
+    texts = [f"{' '.join(prose(rng, 50))} {shared} {' '.join(prose(rng, 50))}" for _ in range(60)]
+    compare, most = repeated_passages._compare, 10
+
+    def bounded(rows):
+        assert rows["anchor"].value_counts().max() <= most
+        return compare(rows)
+
+    monkeypatch.setattr(repeated_passages, "PIECES_PER_TASK_GROUP", most)
+    monkeypatch.setattr(repeated_passages, "_compare", bounded)
+    check_removed_passages(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), {k: t.encode() for k, t in enumerate(texts)})
+
+
 def test_repeated_sentences_go_after_their_first_occurrence(spark):
     long = "This passage has a good number of words in it. It goes on for a while so that it reaches twenty words."
     rows = [(1, f"First text here. {long} The end."), (2, f"Another start. {long} Other end."), (3, None), (4, ""), (5, "Short. Short.")]
