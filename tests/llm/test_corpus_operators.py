@@ -14,6 +14,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from pressroom.llm import (
     conversations,
     fertility,
@@ -117,6 +118,16 @@ def test_near_copies_match_brute_force(docs, rows, empty):
     assert near_copies.near_copy_groups(empty).count() == 0
 
 
+def test_near_copy_stage_keeps_one_row_of_each_group(spark):
+    rng = random.Random(8)
+    one, two, three = (" ".join(prose(rng, 80)) for _ in range(3))
+    # Rows 1 repeat exactly; 5 names a copy of 2 and a text of its own.
+    texts = [(1, one), (1, one), (1, one), (2, two), (5, two), (5, three), (None, one), (7, None), (8, "")]
+    frame = spark.createDataFrame([(k, t, "en", "x", len(t or "")) for k, t in texts], "doc_id long, text string, lang string, source string, n_chars long")
+    got = corpus_pipeline.drop_near_copies(spark, frame.repartition(3), "").collect()
+    assert sorted((r.doc_id, r.text or "") for r in got) == [(1, one), (2, two), (5, three), (7, ""), (8, "")]
+
+
 def test_repeated_starts_match_brute_force():
     rng = np.random.default_rng(2)
     for _ in range(50):
