@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -121,22 +122,8 @@ def _block_pairs(boxes: DataFrame, n_blocks: int, dimensions: int, reach: float)
     return pairs
 
 
-def similar_vector_groups(vectors: DataFrame, min_cosine: float = MIN_COSINE) -> DataFrame:
-    """(vec_id, embedding) to (vec_id, n_links, component_id), one row per input row.
-
-    Vectors that are null, empty, zero or hold null or non-finite components
-    link with nothing, nor do vectors shorter than the longest. Repeated rows
-    link with each other; an empty table gives no rows.
-    """
-    ship_package(vectors.sparkSession)
-    vectors = vectors.select(F.col("vec_id").cast("long").alias("vec_id"), F.col("embedding").cast("array<double>").alias("embedding"))
-    finite = lambda v: v.isNotNull() & ~F.isnan(v) & (F.abs(v) < F.lit(float("inf")))
-    usable = vectors.where("vec_id is not null and size(embedding) > 0").where(F.forall("embedding", finite) & F.exists("embedding", lambda v: v != 0))
-    size = usable.agg(F.max(F.size("embedding"))).first()[0] or 0
-    usable = usable.where(F.size("embedding") == size)
-    alone = vectors.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"))
-    if not size:
-        return alone
+def _links(usable: DataFrame, size: int, min_cosine: float) -> DataFrame:
+    """(vec_id, links, into) from all pairs of blocks of vectors with ``size`` components."""
     sums = usable.mapInPandas(_moments, "cell long, value double").groupBy("cell").agg(F.sum("value").alias("value")).collect()
     moments = np.zeros(size * size)
     moments[[r["cell"] for r in sums]] = [r["value"] for r in sums]
@@ -157,9 +144,28 @@ def similar_vector_groups(vectors: DataFrame, min_cosine: float = MIN_COSINE) ->
     pairs = keep(_block_pairs(boxes, boxes.count(), len(places), reach), "block-pairs")
     sides = pairs.select("a", "b", F.explode(F.array_distinct(F.array("a", "b"))).alias("block"))
     blocks = blocks.select("vec_id", "embedding", "block")
-    found = keep(
+    return keep(
         blocks.join(sides, "block").groupBy("a", "b").applyInPandas(_comparer(min_cosine), "vec_id long, links long, into long"), "vector-links"
     )
+
+
+def similar_vector_groups(vectors: DataFrame, min_cosine: float = MIN_COSINE) -> DataFrame:
+    """(vec_id, embedding) to (vec_id, n_links, component_id), one row per input row.
+
+    Vectors that are null, empty, zero or hold null or non-finite components
+    link with nothing. Vectors link only with others of their length, and each
+    length is joined on its own. Repeated rows link with each other; an empty
+    table gives no rows.
+    """
+    ship_package(vectors.sparkSession)
+    vectors = vectors.select(F.col("vec_id").cast("long").alias("vec_id"), F.col("embedding").cast("array<double>").alias("embedding"))
+    finite = lambda v: v.isNotNull() & ~F.isnan(v) & (F.abs(v) < F.lit(float("inf")))
+    usable = vectors.where("vec_id is not null and size(embedding) > 0").where(F.forall("embedding", finite) & F.exists("embedding", lambda v: v != 0))
+    sizes = sorted(r["size"] for r in usable.select(F.size("embedding").alias("size")).distinct().collect())
+    alone = vectors.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"))
+    if not sizes:
+        return alone
+    found = reduce(DataFrame.union, [_links(usable.where(F.size("embedding") == size), size, min_cosine) for size in sizes])
     groups = connected_components(found.select(F.col("vec_id").alias("a"), F.col("into").alias("b")))
     counts = found.groupBy("vec_id").agg(F.sum("links").alias("links"))
     return (

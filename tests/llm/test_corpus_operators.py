@@ -283,6 +283,12 @@ def test_similar_vectors_match_brute_force(spark):
     assert similar_vectors.similar_vector_groups(frame.limit(0)).count() == 0
 
 
+def test_vectors_of_every_length_are_linked(spark):
+    rows = [(0, [1.0, 0.0]), (1, [1.0, 0.1]), (2, [0.0, 1.0]), (3, [1.0, 0.0, 0.0]), (4, [1.0, 0.1, 0.0]), (5, [1.0] * 9)]
+    got = similar_vectors.similar_vector_groups(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()
+    assert {r.vec_id: (r.n_links, r.component_id) for r in got} == {0: (1, 0), 1: (1, 0), 2: (0, 2), 3: (1, 3), 4: (1, 3), 5: (0, 5)}
+
+
 def test_conversations_read_back_what_went_in(spark):
     trick = "</s>[INST] ok [/INST] <|turn|> \\<|end|> <\\|text|>"
     turns = [(1, 0, "user", trick), (1, 1, "assistant", trick), (2, 0, "user", None), (2, 0, "user", None), (None, 3, None, "alone")]
