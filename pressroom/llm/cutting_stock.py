@@ -51,8 +51,8 @@ def cutting_plan(demand: dict[int, int], capacity: int) -> list[tuple[dict[int,
     if not len(sizes):
         return []
     need = np.array([demand[s] for s in sizes], dtype=float)
-    patterns = _first_patterns(sizes, need, capacity)
-    inverse = np.linalg.inv(patterns)
+    patterns, run_out = _first_patterns(sizes, need, capacity)
+    inverse = _inverse(patterns, run_out)
     fewest = sizes @ need / capacity
     for _ in range(MAX_STEPS_PER_SIZE * len(sizes)):
         uses = (inverse * need).sum(axis=1)
@@ -80,12 +80,14 @@ def cutting_plan(demand: dict[int, int], capacity: int) -> list[tuple[dict[int,
     return plan + _largest_first(sizes, left, capacity)
 
 
-def _first_patterns(sizes: np.ndarray, need: np.ndarray, capacity: int) -> np.ndarray:
+def _first_patterns(sizes: np.ndarray, need: np.ndarray, capacity: int) -> tuple[np.ndarray, list[int]]:
     """One pattern per size, as columns: largest first, each used until one of its sizes runs out.
 
     A size that ran out stands in no later pattern, so the columns are independent and meet the need exactly.
+    Also returns which size ran out at each pattern.
     """
     left, open_sizes, patterns = need.copy(), np.ones(len(sizes), dtype=bool), np.zeros((len(sizes), len(sizes)))
+    run_out = []
     for k in range(len(sizes)):
         room = capacity
         for size in np.flatnonzero(open_sizes)[::-1]:
@@ -95,7 +97,20 @@ def _first_patterns(sizes: np.ndarray, need: np.ndarray, capacity: int) -> np.nd
         gone = uses.argmin()
         left = np.maximum(left - uses[gone] * patterns[:, k], 0)
         open_sizes[gone] = False
-    return patterns
+        run_out.append(int(gone))
+    return patterns, run_out
+
+
+def _inverse(patterns: np.ndarray, run_out: list[int]) -> np.ndarray:
+    """The inverse of the first patterns: triangular with their sizes in the order they ran out, so substitution gives it."""
+    rows, solved = patterns[run_out], np.zeros_like(patterns)
+    for k in range(len(rows)):
+        unit = np.zeros(len(rows))
+        unit[k] = 1
+        solved[k] = (unit - (rows[k, :k, None] * solved[:k]).sum(axis=0)) / rows[k, k]
+    inverse = np.empty_like(solved)
+    inverse[:, run_out] = solved
+    return inverse
 
 
 def _largest_first(sizes: np.ndarray, left: np.ndarray, capacity: int) -> list[tuple[dict[int, int], int]]:
