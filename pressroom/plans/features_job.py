@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import features, quality, sampling, signals
+from ..operators import features, quality, related, sampling, signals
 from ..operators.frames import side_by_side
 from .context import Inputs
 
@@ -38,6 +38,11 @@ def article_feature_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     return Inputs(spark, tables_dir).vectors
 
 
+def related_articles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every dated article the five others closest to it in content."""
+    return related.related_articles(Inputs(spark, tables_dir).tfidf)
+
+
 def feature_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     inp = Inputs(spark, tables_dir)
     return features.feature_quality(inp.dated, inp.vocabulary, inp.vectors)
