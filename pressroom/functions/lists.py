@@ -29,13 +29,16 @@ def _delimited_entries(text: Column) -> Column:
     return F.split(F.regexp_replace(text, r"[\[\]]", ""), ",")
 
 
-def parse_id_list(text: Column) -> Column:
+def parse_id_list(text: Column, encoding: str | None = None) -> Column:
     """Article ids of a history, in order with repeats.
 
     Each id is stripped of white space; empty ids and JSON nulls are dropped.
-    NULL text gives NULL, empty text or ``[]`` an empty list.
+    NULL text gives NULL, empty text or ``[]`` an empty list. With ``encoding``
+    (``"json"`` or ``"delimited"``) only that form is read: text that is no JSON
+    array is then NULL under ``"json"``.
     """
-    raw = F.coalesce(_json_entries(text), _delimited_entries(text))
+    readers = {"json": _json_entries, "delimited": _delimited_entries}
+    raw = F.coalesce(*(read(text) for read in ([readers[encoding]] if encoding else readers.values())))
     stripped = F.transform(raw, strip_white_space)
     return F.filter(stripped, lambda x: x.isNotNull() & (x != ""))
 

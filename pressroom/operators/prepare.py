@@ -54,12 +54,14 @@ def clean_view_times(text, params: PrepareParams):
     return F.coalesce(F.transform(valid, lambda x: F.timestamp_millis(x)), F.array().cast("array<timestamp>"))
 
 
-def clean_reading_logs(raw_logs: DataFrame, params: PrepareParams = PrepareParams()) -> DataFrame:
-    """Typed parallel lists per log row: history ids, view times and engagement values."""
+def clean_reading_logs(raw_logs: DataFrame, params: PrepareParams = PrepareParams(), history_encoding: str | None = None) -> DataFrame:
+    """Typed parallel lists per log row: history ids, view times and engagement values.
+
+    Each history is read in its own encoding unless ``history_encoding`` names one for all."""
     return raw_logs.select(
         normalize_id(F.col("user_id")).alias("user_id"),
         F.col("user_type"),
-        parse_id_list(F.col("history")).alias("history"),
+        parse_id_list(F.col("history"), history_encoding).alias("history"),
         clean_view_times(F.col("timestamp_history"), params).alias("view_times"),
         parse_number_list(F.col("clicks_history"), "int").alias("clicks"),
         parse_number_list(F.col("time_on_page_history"), "double").alias("time_on_page"),
@@ -110,6 +112,14 @@ def detect_history_format(raw_logs: DataFrame) -> DataFrame:
     return result
 
 
+def clean_logs_in_table_format(raw_logs: DataFrame, params: PrepareParams = PrepareParams()) -> DataFrame:
+    """Cleaned logs whose histories are all read in the one encoding found for the whole table.
+
+    A single non-empty JSON history so turns every delimited one into NULL. Fails
+    like :func:`detect_history_format` when no history parses at all."""
+    return clean_reading_logs(raw_logs, params, detect_history_format(raw_logs).first()["format"])
+
+
 def view_time_spans(clean_logs: DataFrame) -> DataFrame:
     """Per log row: number of valid view times and the first and last by position."""
     vt = F.col("view_times")
@@ -175,6 +185,11 @@ CLEAN_READING_LOGS_CTE = f"""clean_reading_logs AS (
          {_sql_numbers('visits_history', 'INTEGER')} AS visits
   FROM reading_logs)"""
 
+# Every history in the encoding that DETECT_HISTORY_FORMAT_SQL reports for the table.
+_JSON_IDS = "CASE WHEN json_type(try_cast(history AS JSON)) = 'ARRAY' THEN from_json(try_cast(history AS JSON), '[\"VARCHAR\"]') END"
+_DELIMITED_IDS = "string_split(regexp_replace(history, '[\\[\\]]', '', 'g'), ',')"
+
+
 _TEXT_TS = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(\+00:00|Z)?$"
 
 
@@ -211,6 +226,14 @@ SELECT n_rows, n_json, n_delimited,
        CASE WHEN n_json > 0 THEN 'json' WHEN n_delimited > 0 THEN 'delimited' END AS format
 FROM counts"""
 
+CLEAN_LOGS_IN_TABLE_FORMAT_SQL = f"""WITH table_format AS ({DETECT_HISTORY_FORMAT_SQL}),
+reading_histories AS (
+  SELECT *, list_filter(list_transform(CASE WHEN (SELECT format FROM table_format) = 'json' THEN {_JSON_IDS} ELSE {_DELIMITED_IDS} END,
+                                       lambda e: {strip('e')}), lambda e: e IS NOT NULL AND e <> '') AS ids
+  FROM reading_logs),
+{CLEAN_READING_LOGS_CTE.replace(_sql_id_list('history'), 'ids').replace('FROM reading_logs', 'FROM reading_histories')}
+SELECT * FROM clean_reading_logs"""
+
 VIEW_TIME_SPANS_SQL = f"""WITH {CLEAN_READING_LOGS_CTE}
 SELECT user_id, len(view_times)::INTEGER AS n_times, view_times[1] AS first_view,
        CASE WHEN len(view_times) > 0 THEN view_times[len(view_times)] END AS last_view

@@ -104,6 +104,21 @@ def split_examples(examples: DataFrame, params: SamplingParams = SamplingParams(
     return examples.withColumn("split", split)
 
 
+def split_tail(examples: DataFrame, params: SamplingParams = SamplingParams()) -> DataFrame:
+    """Mark the last ``validation_pct`` percent of examples, in user order, for validation.
+
+    A user's positives come before their negatives, so the cut can fall inside
+    one user at most. The global rank of an example is the running total of the
+    users before, found over ranges of users, plus its place within its own user.
+    """
+    per_user = examples.groupBy("user_idx").agg(F.count(F.lit(1)).alias("_n"))
+    before = running_total_before(per_user, "user_idx", "_n", "_before")
+    n_train = before.select(F.floor(F.sum("_n") * (100 - params.validation_pct) / 100)).first()[0]
+    own = Window.partitionBy("user_idx").orderBy(F.col("label").desc(), "item_idx")
+    placed = examples.join(before.select("user_idx", "_before"), "user_idx").withColumn("_place", F.col("_before") + F.row_number().over(own))
+    return placed.withColumn("split", F.when(F.col("_place") <= n_train, "train").otherwise("validation")).drop("_before", "_place")
+
+
 def build_examples(positives: DataFrame, negatives: DataFrame, vectors: DataFrame) -> DataFrame:
     """Both classes with the article's content vector."""
     pairs = positives.unionByName(negatives)

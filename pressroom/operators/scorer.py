@@ -135,6 +135,19 @@ def predict_from_parts(pu, qi, w, cfg: ScorerConfig) -> np.ndarray:
     return sigmoid(z).reshape(shape[0], shape[1])
 
 
+def predict_pairs(pu, qi, w, cfg: ScorerConfig) -> np.ndarray:
+    """Probabilities for aligned rows of user and article parts.
+
+    Each row is summed in the same order however many rows come with it, so a
+    pair has one score in any batch; matrix products don't promise that."""
+    times = lambda x, kernel: sum(x[:, j, None] * kernel[j] for j in range(len(kernel)))
+    a1 = np.maximum(pu + qi, 0.0)
+    d1, _ = _layer_norm(a1, w["g1"], w["be1"], cfg.layer_norm_eps)
+    a2 = np.maximum(times(d1, w["W2"]) + w["b2"], 0.0)
+    d2, _ = _layer_norm(a2, w["g2"], w["be2"], cfg.layer_norm_eps)
+    return sigmoid((times(d2, w["W3"]) + w["b3"])[:, 0])
+
+
 def shares(rows: np.ndarray) -> np.ndarray:
     """1 / (times each entry of ``rows`` occurs in it), as a column; the shares of a repeated row add up to 1."""
     _, inverse, counts = np.unique(rows, return_inverse=True, return_counts=True)

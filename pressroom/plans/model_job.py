@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.times import utc_date
-from ..operators import model_ranking, ranking, sampling, signals, training
+from ..operators import candidate_ranking, model_ranking, ranking, sampling, signals, training
 from ..operators.frames import side_by_side
 from ..operators.scorer import ScorerConfig
 from ..sources import files, store
@@ -266,6 +266,13 @@ def rerank_candidates(spark: SparkSession, tables_dir: str, k: int = 10) -> Data
     )
 
 
+def rank_candidate_lists(inp: Inputs, stored: StoredModel, candidates: DataFrame) -> DataFrame:
+    """Rank the supplied candidates (user_id, item_id) of each user; read articles stay in."""
+    popularity = signals.reader_popularity(stored.item_index, stored.seen).select("item_id", "popularity")
+    items = stored.item_vectors.select("item_idx", "item_id", "features", "published_at").join(popularity, "item_id")
+    return candidate_ranking.rank_candidates(stored.model, candidates, stored.user_index, items)
+
+
 def cold_start_minmax(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
     """The library's cold-start list over the whole index, read or not."""
     inp = Inputs(spark, tables_dir)
@@ -325,6 +332,40 @@ def serve_recommendation_requests(spark: SparkSession, tables_dir: str, out_root
     return store.read(spark, commit, "results")
 
 
+NEW_USER_PREFIX = "novo_usuario_"
+RESULTS_TYPE = "array<struct<rank: int, item_id: string, score: double>>"
+
+
+def answers_by_prefix(inp: Inputs, stored: StoredModel, requests: DataFrame) -> DataFrame:
+    """One answer per request (request_id, user_id, k), routed by the id's prefix alone.
+
+    Ids with the new-user prefix get the cold-start list. All others get their
+    model list, also indexed users without any history; unknown ids get none.
+    Status 400 marks a request without an id, 404 one without results."""
+    new = F.col("user_id").startswith(NEW_USER_PREFIX)
+    strategy = F.when(new, ranking.COLD_START).when(~new, ranking.MODEL)
+    requests = requests.select("request_id", "user_id", F.greatest(F.col("k"), F.lit(0)).alias("k"), strategy.alias("strategy"))
+    asked = requests.where((F.col("strategy") == ranking.MODEL) & (F.col("k") > 0)).groupBy("user_id").agg(F.max("k").alias("k"))
+    seen = stored.seen.groupBy("user_idx").agg(F.collect_list("item_idx").alias("seen"))
+    users = asked.join(stored.user_index, "user_id").join(seen, "user_idx", "left")
+    top = model_ranking.rank_with_model(stored.model, users, _rankable_items(inp, stored), exclude_seen=True)
+    rows = F.array_sort(F.collect_list(F.struct("rank", "item_id", "score"))).alias("list")
+    longest = requests.where(F.col("strategy") == ranking.COLD_START).agg(F.max("k")).first()[0] or 0
+    cold = ranking.cold_start_recommendations(inp.rankable, longest).groupBy("strategy").agg(rows)
+    answered = requests.join(top.groupBy("user_id").agg(rows), "user_id", "left").join(cold.withColumnRenamed("list", "cold"), "strategy", "left")
+    results = F.coalesce(F.slice(F.coalesce("list", "cold"), F.lit(1), F.col("k")), F.array()).cast(RESULTS_TYPE)
+    status = F.when(F.col("user_id").isNull(), 400).when(F.size("results") == 0, 404).otherwise(200)
+    return answered.withColumn("results", results).select(
+        "request_id", "user_id", "strategy", status.alias("status"), F.size("results").alias("n_results"), "results"
+    )
+
+
+def answer_requests_by_prefix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Answer every request as the served interface does, with a status each."""
+    inp = Inputs(spark, tables_dir)
+    return answers_by_prefix(inp, trained_model(inp), _requests(inp))
+
+
 def recommendation_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One nested response per request: user kind, history size, results, recent reads."""
     from ..operators.interactions import recent_reads

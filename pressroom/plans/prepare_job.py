@@ -33,6 +33,12 @@ def clean_reading_logs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return Inputs(spark, tables_dir).clean_logs
 
 
+def clean_logs_in_table_format(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Typed reading logs, every history read in the one encoding found for the whole table."""
+    inp = Inputs(spark, tables_dir)
+    return prepare.clean_logs_in_table_format(inp.raw_logs, inp.params)
+
+
 def detect_history_format(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Table-wide list encoding of the history column; fails when none parses."""
     return prepare.detect_history_format(Inputs(spark, tables_dir).raw_logs)
@@ -100,8 +106,7 @@ def history_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def validate_prepared_data(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each validation check with its bad-row count; failures are reported, not raised."""
-    """One row per check; checks that fail are also logged as warnings."""
+    """Each validation check with its bad-row count; checks that fail are logged as warnings, not raised."""
     inp = Inputs(spark, tables_dir)
     checks = quality.validate_prepared(
         inp.clean_logs,

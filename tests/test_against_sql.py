@@ -27,6 +27,7 @@ CASES = {
     "clean_articles": (prepare_job.clean_articles, prepare.CLEAN_ARTICLES_SQL),
     "clean_reading_logs": (prepare_job.clean_reading_logs, prepare.CLEAN_READING_LOGS_SQL),
     "detect_history_format": (prepare_job.detect_history_format, prepare.DETECT_HISTORY_FORMAT_SQL),
+    "clean_logs_in_table_format": (prepare_job.clean_logs_in_table_format, prepare.CLEAN_LOGS_IN_TABLE_FORMAT_SQL),
     "view_time_spans": (prepare_job.view_time_spans, prepare.VIEW_TIME_SPANS_SQL),
     "view_time_stats": (prepare_job.view_time_stats, prepare.VIEW_TIME_STATS_SQL),
     "explode_reading_history": (prepare_job.explode_reading_history, interactions.EXPLODE_READING_HISTORY_SQL),
