@@ -24,24 +24,17 @@ from ..operators.sqltext import with_ctes
 from ..operators.scaling import minmax_scaled
 from ..plans.context import Inputs
 from . import batchlog
-from .ingest import IngestPaths, ingest_tables
-from .views import CLEAN_VIEWS_CTE
-
-CLEAN_VIEW_SCHEMA = (
-    "view_id bigint, user_id string, user_type string, item_id string, viewed_at timestamp, "
-    "received_at timestamp, clicks int, time_on_page_ms bigint, scroll_pct double, page_visits int, "
-    "delay_seconds double, is_late boolean"
-)
-
+from .ingest import CLEAN_VIEW_SCHEMA, IngestPaths, ingest_tables
+from .views import CLEAN_VIEW_COLUMNS, CLEAN_VIEWS_CTE
 
 def clean_stream(spark: SparkSession, paths: IngestPaths, max_files: int | None = None) -> DataFrame:
     reader = spark.readStream.schema(CLEAN_VIEW_SCHEMA)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(paths.clean)
+    return reader.parquet(paths.clean).select(*CLEAN_VIEW_COLUMNS)
 
 
-def run_partials(spark: SparkSession, paths: IngestPaths, name: str, partial, schema: str, max_files: int | None = 1) -> DataFrame:
+def run_partials(spark: SparkSession, paths: IngestPaths, name: str, partial, schema: str, max_files: int | None = None) -> DataFrame:
     """Stream the clean views, append ``partial(batch)`` per micro-batch to a batch
     log, and return every committed partial."""
     root = f"{paths.root}/{name}"
@@ -193,6 +186,45 @@ def stream_user_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
     return user_activity(partials, Inputs(spark, tables_dir).user_index)
 
 
+# -- sessions -------------------------------------------------------------------------
+
+SESSION_GAP_SECONDS = 30 * 60
+SESSION_SCHEMA = "user_id string, session_start timestamp, session_end timestamp, n bigint, items array<string>"
+
+
+def _session_partial(df: DataFrame) -> DataFrame:
+    """One row per reader and half-hour slot; views in one slot always share a session."""
+    slot = F.floor(F.unix_micros("viewed_at") / (SESSION_GAP_SECONDS * 1_000_000))
+    return df.where(F.col("user_id").isNotNull()).groupBy("user_id", slot.alias("slot")).agg(
+        F.min("viewed_at").alias("session_start"), F.max("viewed_at").alias("session_end"),
+        F.count(F.lit(1)).alias("n"), F.collect_set("item_id").alias("items"),
+    ).drop("slot")
+
+
+def sessions(partials: DataFrame) -> DataFrame:
+    """Join partial sessions that lie less than the gap apart.
+
+    Partials may overlap and come in any order, so a late view closes the gap
+    between two sessions like any other. A reader has at most one partial per
+    slot and batch, however often they click."""
+    earlier = Window.partitionBy("user_id").orderBy("session_start", "session_end")
+    reached = F.max(F.unix_micros("session_end")).over(earlier.rowsBetween(Window.unboundedPreceding, -1))
+    pause = F.unix_micros("session_start") - reached
+    starts = partials.withColumn("starts", F.when(pause < SESSION_GAP_SECONDS * 1_000_000, 0).otherwise(1))
+    numbered = starts.withColumn("session", F.sum("starts").over(earlier.rowsBetween(Window.unboundedPreceding, 0)))
+    return numbered.groupBy("user_id", "session").agg(
+        F.min("session_start").alias("session_start"), F.max("session_end").alias("session_end"),
+        F.sum("n").cast("long").alias("n_views"),
+        F.size(F.array_distinct(F.flatten(F.collect_list("items")))).cast("long").alias("n_items"),
+    ).drop("session")
+
+
+def stream_session_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Reading sessions per reader, with views and distinct articles."""
+    paths = ingest_tables(spark, tables_dir)
+    return sessions(run_partials(spark, paths, "sessions", _session_partial, SESSION_SCHEMA))
+
+
 # -- cold start from the stream -----------------------------------------------------
 
 ITEM_SCHEMA = "item_id string, n bigint"
@@ -261,6 +293,15 @@ STREAM_USER_ACTIVITY_SQL = with_ctes(
 FROM clean_views v WHERE v.user_id IS NOT NULL GROUP BY v.user_id""",
 )
 
+STREAM_SESSION_ACTIVITY_SQL = with_ctes(
+    [CLEAN_VIEWS_CTE],
+    """SELECT user_id, min(viewed_at) AS session_start, max(viewed_at) AS session_end, count(*) AS n_views, count(DISTINCT item_id) AS n_items
+FROM (SELECT *, sum(starts) OVER (PARTITION BY user_id ORDER BY viewed_at, view_id) AS session FROM (
+  SELECT *, CASE WHEN viewed_at - lag(viewed_at) OVER (PARTITION BY user_id ORDER BY viewed_at, view_id) < INTERVAL 30 MINUTE
+                 THEN 0 ELSE 1 END AS starts FROM clean_views WHERE user_id IS NOT NULL))
+GROUP BY user_id, session""",
+)
+
 STREAM_COLD_START_REFRESH_SQL = with_ctes(
     CATALOGUE_CTES + [CLEAN_VIEWS_CTE],
     """, counts AS (

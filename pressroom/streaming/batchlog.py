@@ -9,40 +9,24 @@ replay can neither lose nor double a batch.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 
 from ..sources import files
 
 
-def _batch_dir(root: str, batch_id: int) -> str:
-    return f"{root.rstrip('/')}/batch={batch_id:012d}"
-
-
-def committed_attempt(spark: SparkSession, root: str, batch_id: int) -> str | None:
-    base = _batch_dir(root, batch_id)
-    for child in files.list_children(spark, base):
-        path = f"{base}/{child}"
-        if child.startswith("attempt=") and files.is_committed(spark, path):
-            return path
-    return None
+def _committed(spark: SparkSession, root: str, batch: str = "*") -> dict[str, str]:
+    """Each finished batch with its oldest committed attempt, from one listing."""
+    done = files.glob_matches(spark, f"{root.rstrip('/')}/batch={batch}/attempt=*/_SUCCESS")
+    attempts = sorted((path.rsplit("/", 1)[0] for path in done), reverse=True)
+    return {attempt.rsplit("/", 2)[1]: attempt for attempt in attempts}
 
 
 def write_batch(df: DataFrame, batch_id: int, root: str) -> None:
-    spark = df.sparkSession
-    if committed_attempt(spark, root, batch_id) is not None:
-        return
-    df.write.parquet(f"{_batch_dir(root, batch_id)}/attempt={files.new_version()}")
+    batch = f"{batch_id:012d}"
+    if not _committed(df.sparkSession, root, batch):
+        df.write.parquet(f"{root.rstrip('/')}/batch={batch}/attempt={files.new_version()}")
 
 
 def read_batches(spark: SparkSession, root: str, schema: str) -> DataFrame:
-    paths = []
-    for child in files.list_children(spark, root):
-        if child.startswith("batch="):
-            path = committed_attempt(spark, root, int(child.split("=", 1)[1]))
-            if path is not None:
-                paths.append(path)
-    if not paths:
-        return spark.createDataFrame([], schema)
-    return reduce(DataFrame.unionByName, [spark.read.schema(schema).parquet(p) for p in paths])
+    paths = list(_committed(spark, root).values())
+    return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)

@@ -1,9 +1,9 @@
-"""Scheduled, idempotent merge of daily page-view batches into per-article counts.
+"""Scheduled, idempotent merge of page-view batches into per-article counts.
 
-The counts table is a versioned table set keyed by ``item_id`` and day of
-arrival. Merging a day replaces what the table held for it, so a day merged
-early and again when complete ends up with its full counts. A merge stopped
-half-way leaves no commit, so the next run simply merges those days again.
+Views are kept by day of arrival, with the counts per article beside them. A
+merge adds the views that a day lacks and recounts only the days it changed,
+so a day may arrive in parts, in any order and more than once. Both tables
+change in one commit; a merge stopped half-way is simply done again.
 """
 
 from __future__ import annotations
@@ -13,26 +13,34 @@ from pyspark.sql import functions as F
 
 from ..functions.times import utc_date
 from ..plans.context import Inputs
-from ..sources import store
+from ..sources import buckets
 from ..sources.workspace import job_folder
 from .views import CLEAN_VIEWS_CTE, clean_page_views
 
-COUNTS = "counts"
+MERGED, COUNTS = "merged_views", "counts"
+MERGED_SCHEMA = "view_id bigint, item_id string, day date"
+COUNTS_SCHEMA = "item_id string, day date, n_views bigint"
 
 
-def merge_days(spark: SparkSession, root: str, views: DataFrame) -> store.Commit:
-    """Merge all days that ``views`` holds into the newest usable commit under ``root``."""
-    fresh = views.groupBy("item_id", utc_date(F.col("received_at")).alias("day")).agg(F.count(F.lit(1)).alias("n_views"))
-    previous = store.latest_usable(spark, root, [COUNTS])
-    if previous is not None:
-        old = store.read(spark, previous, COUNTS)
-        fresh = old.join(fresh.select("day").distinct(), "day", "left_anti").unionByName(fresh)
-    return store.commit_tables(spark, root, {COUNTS: fresh})
+def merge_days(spark: SparkSession, root: str, views: DataFrame) -> list[str]:
+    """Merge ``views`` into the tables under ``root``; returns the days that changed."""
+    batch = views.select("view_id", "item_id", utc_date(F.col("received_at")).alias("day"))
+    days = [str(r.day) for r in batch.select("day").distinct().collect()]
+    known = buckets.read(spark, root, MERGED, MERGED_SCHEMA, only=days).select("day", "view_id")
+    new = batch.dropDuplicates(["view_id"]).join(known, ["day", "view_id"], "left_anti").select("view_id", "item_id", "day").checkpoint()
+    changed = [str(r.day) for r in new.select("day").distinct().collect()]
+    if changed:
+        merged = buckets.read(spark, root, MERGED, MERGED_SCHEMA, only=changed).union(new)
+        counts = merged.groupBy("item_id", "day").agg(F.count(F.lit(1)).alias("n_views"))
+        bucket = F.col("day").cast("string")
+        buckets.replace_buckets(spark, root, {MERGED: merged.withColumn("bucket", bucket), COUNTS: counts.withColumn("bucket", bucket)})
+    return sorted(changed)
 
 
 def refresh_counts(spark: SparkSession, views: DataFrame, root: str) -> DataFrame:
-    """Merge the daily batches of ``views``; returns the counts over all days merged so far."""
-    days = store.read(spark, merge_days(spark, root, views), COUNTS)
+    """Merge ``views``; returns the counts over all days merged so far."""
+    merge_days(spark, root, views)
+    days = buckets.read(spark, root, COUNTS, COUNTS_SCHEMA)
     return days.groupBy("item_id").agg(F.sum("n_views").cast("long").alias("n_views"), F.max("day").alias("last_batch"))
 
 

@@ -1,13 +1,12 @@
 """Streaming ingest of page views.
 
-Two streaming queries read the landing folder with a fixed schema, in file
-order. One keeps usable events, drops repeated deliveries of a ``view_id``
-and appends the clean view table; the other appends the unusable events to a
-quarantine table. Files may land in any order and a repeat may come at any
-time, so the known ids are kept without a time limit and no event is dropped
-for its age. Both write through Spark's file sink,
-whose commit log and the query checkpoint make a stop-and-restart finish
-with exactly the rows of an uninterrupted run.
+One streaming query reads the landing folder with a fixed schema. Each batch
+appends its usable events to the clean view table and the others to the
+quarantine table. A view delivered again carries the same view time, so a
+batch is compared with what its own view days already hold: files may land in
+any order, a repeat may come at any time, no event is dropped for its age and
+no list of ids is kept in memory. The same comparison makes a batch that runs
+again after a stop write only what is missing.
 """
 
 from __future__ import annotations
@@ -16,12 +15,22 @@ import hashlib
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from ..functions.times import utc_date
 from ..sources import files
 from ..sources.raw import PAGE_VIEW_SCHEMA
 from ..sources.workspace import job_folder
-from .views import RAW_VIEW_COLUMNS, shape_clean, usable
+from .views import CLEAN_VIEW_COLUMNS, RAW_VIEW_COLUMNS, first_delivery, shape_clean, usable
+
+DAY = "viewed_on"
+CLEAN_VIEW_SCHEMA = (
+    "view_id bigint, user_id string, user_type string, item_id string, viewed_at timestamp, "
+    "received_at timestamp, clicks int, time_on_page_ms bigint, scroll_pct double, page_visits int, "
+    "delay_seconds double, is_late boolean"
+)
+
 
 @dataclass(frozen=True)
 class IngestPaths:
@@ -46,8 +55,16 @@ def view_stream(spark: SparkSession, landing_dir: str, pattern: str = "*.parquet
     return reader.parquet(landing_dir)
 
 
-def _deduplicated(events: DataFrame) -> DataFrame:
-    return events.dropDuplicates(["view_id"])
+def _append_new(rows: DataFrame, table: str, columns: list[str]) -> None:
+    """Append the first delivery of each view that the table lacks, by day of viewing."""
+    spark = rows.sparkSession
+    fresh = first_delivery(rows, RAW_VIEW_COLUMNS).withColumn(DAY, utc_date(F.col("viewed_at")))
+    if files.exists(spark, table):
+        days = [r[DAY] for r in rows.select(utc_date(F.col("viewed_at")).alias(DAY)).distinct().collect()]
+        known = spark.read.schema(f"view_id bigint, {DAY} date").parquet(table).where(F.col(DAY).isin(days))
+        fresh = fresh.join(known, [DAY, "view_id"], "left_anti")
+    shaped = shape_clean(fresh) if columns == CLEAN_VIEW_COLUMNS else fresh
+    shaped.select(*columns, utc_date(F.col("viewed_at")).alias(DAY)).write.mode("append").partitionBy(DAY).parquet(table)
 
 
 def start_ingest(
@@ -56,41 +73,45 @@ def start_ingest(
     paths: IngestPaths,
     pattern: str = "*.parquet",
     available_now: bool = True,
-) -> list[StreamingQuery]:
-    """Start the clean and quarantine queries; with ``available_now`` they stop
-    once everything present has been processed."""
-    events = view_stream(spark, landing_dir, pattern)
-    clean = shape_clean(_deduplicated(events.where(usable(events))))
-    quarantine = _deduplicated(events.where(~usable(events))).select(*RAW_VIEW_COLUMNS)
-    queries = []
-    for name, df, out in (("clean", clean, paths.clean), ("quarantine", quarantine, paths.quarantine)):
-        writer = df.writeStream.format("parquet").option("checkpointLocation", paths.checkpoint(name)).outputMode("append")
-        writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-        queries.append(writer.start(out))
-    return queries
+) -> StreamingQuery:
+    """Start the ingest; with ``available_now`` it stops once everything present has been processed."""
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        _append_new(batch.where(usable(batch)), paths.clean, CLEAN_VIEW_COLUMNS)
+        _append_new(batch.where(~usable(batch)), paths.quarantine, RAW_VIEW_COLUMNS)
+
+    writer = view_stream(spark, landing_dir, pattern).writeStream.foreachBatch(append).option("checkpointLocation", paths.checkpoint("ingest"))
+    return (writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")).start()
 
 
 def run_ingest(spark: SparkSession, landing_dir: str, paths: IngestPaths, pattern: str = "*.parquet") -> IngestPaths:
-    for q in start_ingest(spark, landing_dir, paths, pattern):
-        q.awaitTermination()
+    start_ingest(spark, landing_dir, paths, pattern).awaitTermination()
     return paths
 
 
+def clean_views(spark: SparkSession, paths: IngestPaths) -> DataFrame:
+    """The clean view table written so far."""
+    return spark.read.schema(CLEAN_VIEW_SCHEMA).parquet(paths.clean).select(*CLEAN_VIEW_COLUMNS)
+
+
 def ingest_tables(spark: SparkSession, tables_dir: str, root: str | None = None) -> IngestPaths:
     """Ingest the ``page_views`` table of a folder, one file or a folder of part files.
 
     The job folder is keyed by the table's path, so running again resumes from
-    the checkpoint and reads only files that have landed since."""
+    the checkpoint and reads only files that have landed since. A stream never
+    reads a file name twice, so a table of one file has a folder for each
+    version of the file."""
     landing = f"{tables_dir.rstrip('/')}/page_views.parquet"
+    folder = files.is_folder(spark, landing)
     if root is None:
-        root = job_folder(spark, "page_views", key=hashlib.sha256(landing.encode()).hexdigest()[:32])
+        version = "" if folder else files.fingerprint(spark, [landing])
+        root = job_folder(spark, "page_views", key=hashlib.sha256(f"{landing}{version}".encode()).hexdigest()[:32])
     paths = IngestPaths(root)
-    if files.is_folder(spark, landing):
+    if folder:
         return run_ingest(spark, landing, paths)
     return run_ingest(spark, tables_dir, paths, pattern="page_views.parquet")
 
 
 def ingest_page_views(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Streaming ingest of the page views; returns the clean view table."""
-    paths = ingest_tables(spark, tables_dir)
-    return spark.read.parquet(paths.clean)
+    return clean_views(spark, ingest_tables(spark, tables_dir))

@@ -20,7 +20,7 @@ from pressroom.operators import (
 )
 from pressroom.operators import approx as approx_ops
 from pressroom.plans import features_job, model_job, prepare_job, signals_job, views_job
-from pressroom.streaming import aggregates, incremental, ingest, views
+from pressroom.streaming import aggregates, histories, incremental, ingest, views
 from pressroom.sources.raw import ARTICLE_COLUMNS, LOG_COLUMNS
 
 CASES = {
@@ -74,6 +74,8 @@ CASES = {
     "stream_trending_articles": (aggregates.stream_trending_articles, aggregates.STREAM_TRENDING_ARTICLES_SQL),
     "stream_late_views": (aggregates.stream_late_views, aggregates.STREAM_LATE_VIEWS_SQL),
     "stream_user_activity": (aggregates.stream_user_activity, aggregates.STREAM_USER_ACTIVITY_SQL),
+    "stream_session_activity": (aggregates.stream_session_activity, aggregates.STREAM_SESSION_ACTIVITY_SQL),
+    "refresh_reading_histories": (histories.refresh_reading_histories, histories.REFRESH_READING_HISTORIES_SQL),
     "stream_cold_start_refresh": (aggregates.stream_cold_start_refresh, aggregates.STREAM_COLD_START_REFRESH_SQL),
     "refresh_view_counts_incremental": (incremental.refresh_view_counts_incremental, incremental.REFRESH_VIEW_COUNTS_INCREMENTAL_SQL),
 }

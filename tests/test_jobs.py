@@ -163,7 +163,7 @@ def test_ingest_restart_gives_the_one_shot_table(spark, odd):
         shutil.copy(path, f"{staged}/views-{i:03d}.parquet")
     ingest.run_ingest(spark, staged, paths)
     ingest.run_ingest(spark, staged, paths)
-    streamed = spark.read.parquet(paths.clean)
+    streamed = ingest.clean_views(spark, paths)
     batch = clean_page_views(spark.read.parquet(f"{odd}/page_views.parquet"))
     assert streamed.count() == streamed.select("view_id").distinct().count()
     assert same_rows(streamed, batch.select(*streamed.columns))
