@@ -12,14 +12,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from ..sources import store
+from ..sources import buckets
 from .prepare import CLEAN_ARTICLE_COLUMNS, CLEAN_ARTICLES_CTE
 from .sqltext import with_ctes
 
 # Version preference, most significant first; NULL sorts lowest in each.
 VERSION_ORDER = ["modified_at", "issued_at", "url", "title", "caption", "body"]
 
+VERSIONS = "versions"
+N_BUCKETS = 64
+
 CATALOGUE_COLUMNS = CLEAN_ARTICLE_COLUMNS + ["n_versions"]
 
 
@@ -76,26 +80,30 @@ def dated_catalogue(current: DataFrame) -> DataFrame:
     return current.where(F.col("published_at").isNotNull())
 
 
-def merge_catalogue_batch(spark: SparkSession, root: str, batch_clean: DataFrame) -> store.Commit:
-    """Merge one export batch into the catalogue table set at ``root``.
+def merge_catalogue_batch(spark: SparkSession, root: str, batch_clean: DataFrame, n_buckets: int = N_BUCKETS) -> int:
+    """Merge one export batch into the catalogue table at ``root``; returns how many buckets were rewritten.
 
-    The set stores distinct versions; a merge unions the batch's versions with
-    the stored ones and commits a new version of the set. Merging the same
-    batch again, or batches in any order, gives the same current catalogue.
+    The table stores distinct versions in buckets of articles. A merge compares
+    digests only, adds the versions that are new and rewrites just their
+    buckets. Merging the same batch again, or batches in any order, gives the
+    same current catalogue.
     """
-    previous = store.latest_usable(spark, root, ["versions"])
-    incoming = article_versions(batch_clean)
-    if previous is not None:
-        incoming = incoming.unionByName(store.read(spark, previous, "versions"))
-    versions = incoming.distinct()
-    return store.commit_tables(spark, root, {"versions": versions})
-
-
-def current_catalogue(spark: SparkSession, root: str) -> DataFrame:
-    commit = store.latest_usable(spark, root, ["versions"])
-    if commit is None:
-        raise FileNotFoundError(f"no committed catalogue under {root}")
-    return current_from_versions(store.read(spark, commit, "versions"))
+    digest = F.sha2(F.to_json(F.struct(*CLEAN_ARTICLE_COLUMNS)), 256)
+    bucket = F.pmod(F.xxhash64("item_id"), F.lit(n_buckets)).cast("string")
+    incoming = article_versions(batch_clean).withColumn("digest", digest)
+    schema = incoming.schema
+    known = buckets.read(spark, root, VERSIONS, schema).select("digest")
+    new = incoming.join(known, "digest", "left_anti").select(*schema.names, bucket.alias("bucket")).checkpoint()
+    changed = [r.bucket for r in new.select("bucket").distinct().collect()]
+    if changed:
+        old = buckets.read(spark, root, VERSIONS, schema, only=changed).withColumn("bucket", bucket)
+        buckets.replace_buckets(spark, root, {VERSIONS: old.union(new)})
+    return len(changed)
+
+
+def current_catalogue(spark: SparkSession, root: str, schema: StructType) -> DataFrame:
+    """The current articles of all merged batches; ``schema`` is that of the cleaned rows."""
+    return current_from_versions(buckets.read(spark, root, VERSIONS, schema))
 
 
 def duplicate_article_ids(clean: DataFrame) -> DataFrame:

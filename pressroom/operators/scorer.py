@@ -251,8 +251,9 @@ class Adam:
 def train_shard(users, items, u_rows, i_rows, feats, labels, w, cfg: ScorerConfig, lr: float, seed: int):
     """One epoch of mini-batch Adam over one shard's examples, in a seeded order.
 
-    ``users``/``items`` are the shard's embedding tables (local row order);
-    ``u_rows``/``i_rows`` give each example's local rows. Updates the arrays
+    ``users``/``items`` are the shard's embedding tables (local row order) and
+    ``feats`` the content vectors of ``items``; ``u_rows``/``i_rows`` give each
+    example's local rows. Updates the arrays
     in place and returns the mean training loss.
     """
     rng = np.random.default_rng(seed)
@@ -263,7 +264,7 @@ def train_shard(users, items, u_rows, i_rows, feats, labels, w, cfg: ScorerConfi
         b = order[start : start + cfg.batch_size]
         ur, ir = u_rows[b], i_rows[b]
         loss, g, du, de = loss_and_grads(
-            users[ur], items[ir], feats[b], labels[b], w, cfg, rng, u_share=shares(ur), e_share=shares(ir)
+            users[ur], items[ir], feats[ir], labels[b], w, cfg, rng, u_share=shares(ur), e_share=shares(ir)
         )
         opt.update_dense(w, g)
         opt.update_rows(users, "u", ur, du)

@@ -93,22 +93,22 @@ def _stack(series: pd.Series, width: int) -> np.ndarray:
 
 
 def _train_shard_fn(dense_values, width: int, cfg: S.ScorerConfig, lr: float, epoch: int):
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+    def run(examples: pd.DataFrame, vectors: pd.DataFrame) -> pd.DataFrame:
+        """One pass over a shard's examples; ``vectors`` holds each of its users and articles once."""
         w = unpack(dense_values, width, cfg)
-        users, u_rows = np.unique(pdf["user_idx"].to_numpy(), return_inverse=True)
-        items, i_rows = np.unique(pdf["item_idx"].to_numpy(), return_inverse=True)
-        first_u = pd.Series(range(len(pdf))).groupby(u_rows).first().to_numpy()
-        first_i = pd.Series(range(len(pdf))).groupby(i_rows).first().to_numpy()
-        u_tab = _stack(pdf["uvec"].iloc[first_u], cfg.embedding_dim)
-        i_tab = _stack(pdf["ivec"].iloc[first_i], cfg.embedding_dim)
-        feats = _stack(pdf["features"], width)
-        labels = pdf["label"].to_numpy(dtype=float)
-        shard = int(pdf["shard"].iloc[0])
+        examples = examples.sort_values(["user_idx", "item_idx"])
+        users, items = (vectors[vectors["kind"] == kind].sort_values("idx") for kind in ("user", "item"))
+        u_tab, i_tab = _stack(users["vec"], cfg.embedding_dim), _stack(items["vec"], cfg.embedding_dim)
+        u_rows = np.searchsorted(users["idx"].to_numpy(), examples["user_idx"].to_numpy())
+        i_rows = np.searchsorted(items["idx"].to_numpy(), examples["item_idx"].to_numpy())
+        feats = _stack(items["features"], width)
+        labels = examples["label"].to_numpy(dtype=float)
+        shard = int(examples["shard"].iloc[0])
         S.train_shard(u_tab, i_tab, u_rows, i_rows, feats, labels, w, cfg, lr, seed=cfg.seed * 1000003 + epoch * 7919 + shard)
         i_counts = np.bincount(i_rows, minlength=len(items))
         frames = [
-            pd.DataFrame({"kind": "user", "idx": users, "weight": 1, "vec": list(u_tab)}),
-            pd.DataFrame({"kind": "item", "idx": items, "weight": i_counts, "vec": list(i_tab)}),
+            pd.DataFrame({"kind": "user", "idx": users["idx"], "weight": 1, "vec": list(u_tab)}),
+            pd.DataFrame({"kind": "item", "idx": items["idx"], "weight": i_counts, "vec": list(i_tab)}),
             pd.DataFrame({"kind": ["dense"], "idx": [-1], "weight": [len(labels)], "vec": [pack(w)]}),
         ]
         return pd.concat(frames, ignore_index=True)
@@ -120,8 +120,25 @@ def n_shards_for(n_examples: int, examples_per_shard: int) -> int:
     return max(1, math.ceil(n_examples / examples_per_shard))
 
 
-def with_shards(examples: DataFrame, n_shards: int, cfg: S.ScorerConfig) -> DataFrame:
-    return examples.withColumn("shard", F.pmod(seeded_hash(cfg.seed + 11, F.col("user_idx")), F.lit(n_shards)))
+@dataclass
+class Shards:
+    """Training examples by shard, and the users and articles that each shard needs."""
+
+    examples: DataFrame  # shard, user_idx, item_idx, label
+    users: DataFrame  # shard, user_idx
+    items: DataFrame  # shard, item_idx, features
+
+
+def sharded(examples: DataFrame, item_vectors: DataFrame, n_shards: int, cfg: S.ScorerConfig, folder: str) -> Shards:
+    """Deal examples into shards by user and write, once for all epochs, what each shard needs."""
+    spark = examples.sparkSession
+    shard = F.pmod(seeded_hash(cfg.seed + 11, F.col("user_idx")), F.lit(n_shards)).cast("int")
+    examples = examples.select(shard.alias("shard"), "user_idx", "item_idx", "label")
+    items = examples.select("shard", "item_idx").distinct().join(item_vectors.select("item_idx", "features"), "item_idx")
+    written = {"examples": examples, "users": examples.select("shard", "user_idx").distinct(), "items": items}
+    for name, df in written.items():
+        df.write.parquet(f"{folder}/{name}")
+    return Shards(**{name: spark.read.parquet(f"{folder}/{name}") for name in written})
 
 
 def _weighted_mean(value: Column) -> Column:
@@ -131,18 +148,20 @@ def _weighted_mean(value: Column) -> Column:
 
 
 def train_epoch(
-    spark: SparkSession, train_examples: DataFrame, model: Model, lr: float, epoch: int, folder: str
+    spark: SparkSession, shards: Shards, model: Model, lr: float, epoch: int, folder: str
 ) -> tuple[DataFrame, DataFrame, dict]:
     """One epoch over sharded examples. The shards' output is written once under
     ``folder``; returns new user and item embedding tables (lazy) and the
-    averaged dense weights."""
+    averaged dense weights. An article's vectors travel once per shard, not once
+    per example."""
     cfg = model.cfg
-    rows = (
-        train_examples.join(model.user_emb.withColumnRenamed("vec", "uvec"), "user_idx")
-        .join(model.item_emb.withColumnRenamed("vec", "ivec"), "item_idx")
-        .select("shard", "user_idx", "item_idx", "label", "features", "uvec", "ivec")
+    users = shards.users.join(model.user_emb, "user_idx").select(
+        "shard", F.lit("user").alias("kind"), F.col("user_idx").alias("idx"), "vec", F.lit(None).cast("array<float>").alias("features")
+    )
+    items = shards.items.join(model.item_emb, "item_idx").select(
+        "shard", F.lit("item").alias("kind"), F.col("item_idx").alias("idx"), "vec", "features"
     )
-    trained = rows.groupBy("shard").applyInPandas(
+    trained = shards.examples.groupBy("shard").cogroup(users.union(items).groupBy("shard")).applyInPandas(
         _train_shard_fn(pack(model.dense), model.width, cfg, lr, epoch), SHARD_OUT_SCHEMA
     )
     trained.write.parquet(f"{folder}/shards")
@@ -221,7 +240,8 @@ def metrics_by_split(scored: DataFrame) -> DataFrame:
 
 def train_scorer(
     spark: SparkSession,
-    split_examples: DataFrame,
+    labelled: DataFrame,
+    item_vectors: DataFrame,
     user_index: DataFrame,
     item_index: DataFrame,
     width: int,
@@ -230,15 +250,17 @@ def train_scorer(
     examples_per_shard: int = 100_000,
 ) -> tuple[Model, list[dict]]:
     """Fit the scorer; returns the best epoch's model and one metrics dict per
-    (epoch, split). ``split_examples`` has user_idx, item_idx, features, label, split."""
+    (epoch, split). ``labelled`` has user_idx, item_idx, label and split;
+    ``item_vectors`` item_idx and features."""
     ship_package(spark)
-    examples = split_examples.select("user_idx", "item_idx", "features", "label", "split")
+    item_vectors = item_vectors.select("item_idx", "features")
+    examples = labelled.select("user_idx", "item_idx", "label", "split")
     train = examples.where(F.col("split") == "train")
     n_train = train.count()
     if n_train == 0:
         raise RuntimeError("no training examples")
     n_shards = n_shards_for(n_train, examples_per_shard)
-    train = with_shards(train, n_shards, cfg)
+    shards = sharded(train, item_vectors, n_shards, cfg, f"{work_root}/shards")
 
     model = Model(
         cfg,
@@ -253,11 +275,11 @@ def train_scorer(
     history: list[dict] = []
     for epoch in range(1, cfg.max_epochs + 1):
         folder = f"{work_root}/epoch={epoch}"
-        user_emb, item_emb, dense = train_epoch(spark, train, model, lr, epoch, folder)
+        user_emb, item_emb, dense = train_epoch(spark, shards, model, lr, epoch, folder)
         user_emb.write.parquet(f"{folder}/user_emb")
         item_emb.write.parquet(f"{folder}/item_emb")
         model = Model(cfg, dense, spark.read.parquet(f"{folder}/user_emb"), spark.read.parquet(f"{folder}/item_emb"), width)
-        rows = {r["split"]: r.asDict() for r in metrics_by_split(score_examples(examples, model)).collect()}
+        rows = {r["split"]: r.asDict() for r in metrics_by_split(score_examples(examples.join(item_vectors, "item_idx"), model)).collect()}
         for split in ("train", "validation"):
             m = rows.get(split, {"n": 0, "loss": None, "accuracy": None, "precision": None, "recall": None})
             history.append({"epoch": epoch, "split": split, **{k: m.get(k) for k in ("loss", "accuracy", "precision", "recall")}, "learning_rate": lr})

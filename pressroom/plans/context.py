@@ -135,9 +135,14 @@ class Inputs:
     def examples(self) -> DataFrame:
         return sampling.build_examples(self.positives, self.negatives, self.vectors)
 
+    @cached_property
+    def labelled(self) -> DataFrame:
+        """Training pairs with label and split, without content vectors."""
+        return sampling.split_examples(self.positives.unionByName(self.negatives), self.sampling)
+
     @cached_property
     def split(self) -> DataFrame:
-        return sampling.split_examples(self.examples, self.sampling)
+        return self.labelled.join(self.vectors.select("item_idx", "features"), "item_idx")
 
     # -- materialisation -------------------------------------------------------
     def materialize(self, folder: str, names: list[str]) -> None:

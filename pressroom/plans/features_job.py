@@ -92,7 +92,7 @@ def cap_training_examples(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def split_examples(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return Inputs(spark, tables_dir).split.select("user_idx", "item_idx", "label", "split")
+    return Inputs(spark, tables_dir).labelled.select("user_idx", "item_idx", "label", "split")
 
 
 def example_stats(spark: SparkSession, tables_dir: str) -> DataFrame:

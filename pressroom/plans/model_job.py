@@ -26,6 +26,7 @@ from ..sources.workspace import job_folder
 from .context import Inputs
 from ..operators import quality
 from .features_job import mapping_summary
+from .signals_job import ranking_inputs
 
 MODEL_TABLES = ["user_emb", "item_emb", "dense", "vocabulary", "user_index", "item_index", "seen", "item_vectors", "history"]
 
@@ -106,10 +107,10 @@ def fit_and_store(inp: Inputs, cfg: ScorerConfig = ScorerConfig(), root: str | N
     quality.require_passed(quality.training_input_check(inp.clean_logs, inp.dated), "training input check")
     inp.materialize(f"{work}/features", ["user_index", "item_index", "seen", "vocabulary", "vectors"])
     quality.require_passed(mapping_summary(inp), "id mapping check")
-    inp.materialize(f"{work}/examples", ["split"])
-    quality.require_passed(sampling.example_stats(inp.split, inp.user_index, inp.item_index), "example check")
+    inp.materialize(f"{work}/examples", ["labelled"])
+    quality.require_passed(sampling.example_stats(inp.labelled, inp.user_index, inp.item_index), "example check")
     width = inp.vocabulary.count()
-    model, history = training.train_scorer(spark, inp.split, inp.user_index, inp.item_index, width, work, cfg)
+    model, history = training.train_scorer(spark, inp.labelled, inp.vectors, inp.user_index, inp.item_index, width, work, cfg)
     commit = save_model(spark, root, model, training.history_frame(spark, history), inp, params)
     return load_model(spark, commit)
 
@@ -216,7 +217,7 @@ def hybrid_lists(inp: Inputs, stored: StoredModel, k: int, users: DataFrame | No
 
 def hybrid_recommendations(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
     """Top-5 model lists for every user with a resolved history."""
-    inp = Inputs(spark, tables_dir)
+    inp = ranking_inputs(spark, tables_dir)
     return hybrid_lists(inp, trained_model(inp), k)
 
 
@@ -325,7 +326,7 @@ def serve_requests(inp: Inputs, stored: StoredModel) -> DataFrame:
 
 def serve_recommendation_requests(spark: SparkSession, tables_dir: str, out_root: str | None = None) -> DataFrame:
     """Batch serving job: answer every request and write the results table."""
-    inp = Inputs(spark, tables_dir)
+    inp = ranking_inputs(spark, tables_dir)
     results = serve_requests(inp, trained_model(inp))
     root = out_root or job_folder(spark, "served")
     commit = store.commit_tables(spark, root, {"results": results})
@@ -362,7 +363,7 @@ def answers_by_prefix(inp: Inputs, stored: StoredModel, requests: DataFrame) ->
 
 def answer_requests_by_prefix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Answer every request as the served interface does, with a status each."""
-    inp = Inputs(spark, tables_dir)
+    inp = ranking_inputs(spark, tables_dir)
     return answers_by_prefix(inp, trained_model(inp), _requests(inp))
 
 
@@ -370,7 +371,7 @@ def recommendation_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One nested response per request: user kind, history size, results, recent reads."""
     from ..operators.interactions import recent_reads
 
-    inp = Inputs(spark, tables_dir)
+    inp = ranking_inputs(spark, tables_dir)
     stored = trained_model(inp)
     requests = _requests(inp)
     served = serve_requests(inp, stored)
@@ -404,7 +405,7 @@ def recommendation_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
 def recommend_every_user(spark: SparkSession, tables_dir: str, k: int = 5, out_root: str | None = None) -> DataFrame:
     """Lists for every indexed user (model list with a resolved history, else the
     cold-start list), written as the recommendations table."""
-    inp = Inputs(spark, tables_dir)
+    inp = ranking_inputs(spark, tables_dir)
     stored = trained_model(inp)
     warm = hybrid_lists(inp, stored, k).select("user_id", "rank", "item_id", "score", "strategy")
     resolved = stored.seen.select("user_id").distinct()
@@ -448,7 +449,7 @@ def holdout_hit_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Share of users with a model list and page views who viewed a recommended article."""
     from ..streaming.views import clean_page_views
 
-    inp = Inputs(spark, tables_dir)
+    inp = ranking_inputs(spark, tables_dir)
     recs = hybrid_lists(inp, trained_model(inp), 5).select("user_id", "item_id")
     views = clean_page_views(inp.tables.page_views()).where(F.col("user_id").isNotNull())
     viewers = views.select("user_id").distinct()
@@ -465,7 +466,7 @@ def holdout_hit_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def catalogue_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Share of rankable articles that appear in any model or cold-start list."""
-    inp = Inputs(spark, tables_dir)
+    inp = ranking_inputs(spark, tables_dir)
     recs = hybrid_lists(inp, trained_model(inp), 5).select("item_id")
     cold = ranking.cold_start_recommendations(inp.rankable).select("item_id")
     counts = side_by_side(
@@ -483,7 +484,7 @@ def recommendation_diversity(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     For unit vectors the sum of pairwise similarities is (|sum v|^2 - sum |v|^2) / 2,
     so the mean needs one vector sum per list and never forms pairs."""
-    inp = Inputs(spark, tables_dir)
+    inp = ranking_inputs(spark, tables_dir)
     stored = trained_model(inp)
     recs = hybrid_lists(inp, stored, 5).select("user_id", "item_id")
     vecs = stored.item_vectors.select("item_id", "features")

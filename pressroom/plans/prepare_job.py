@@ -8,6 +8,7 @@ reuses a complete earlier commit and rebuilds otherwise.
 
 from __future__ import annotations
 
+import hashlib
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
@@ -55,11 +56,13 @@ def merge_user_histories(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def upsert_articles(spark: SparkSession, tables_dir: str, catalogue_root: str | None = None) -> DataFrame:
-    """Merge the catalogue export into the catalogue table and return the current catalogue."""
+    """Merge the catalogue export into the catalogue table and return the current catalogue.
+
+    The table is kept for the folder of input tables: a later export is merged into what earlier ones left."""
     inp = Inputs(spark, tables_dir)
-    root = catalogue_root or job_folder(spark, "catalogue")
+    root = catalogue_root or job_folder(spark, "catalogue", key=hashlib.sha256(inp.tables_dir.encode()).hexdigest()[:32])
     catalogue.merge_catalogue_batch(spark, root, inp.clean_articles)
-    return catalogue.current_catalogue(spark, root)
+    return catalogue.current_catalogue(spark, root, inp.clean_articles.schema)
 
 
 def duplicate_article_ids(spark: SparkSession, tables_dir: str) -> DataFrame:

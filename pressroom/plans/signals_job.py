@@ -6,10 +6,13 @@ Each function takes a session and the folder holding the raw tables
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ..operators import ranking, signals
-from ..sources import store
+from ..sources import files, store
 from ..sources.workspace import job_folder
 from .context import Inputs
 
@@ -35,16 +38,34 @@ def rankable_articles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return Inputs(spark, tables_dir).rankable
 
 
-def load_ranking_signals(spark: SparkSession, tables_dir: str, out_root: str | None = None) -> DataFrame:
-    """Start-up job of the ranking side: compute popularity, publication time and
-    recency for every article id, write them as the signals table, and return it."""
-    inp = Inputs(spark, tables_dir)
-    table = signals.ranking_signals(inp.dated_times, inp.popularity, inp.as_of)
-    root = out_root or job_folder(spark, "ranking_signals")
-    commit = store.commit_tables(spark, root, {"signals": table})
+def stored_signals(inp: Inputs, root: str | None = None) -> DataFrame:
+    """Popularity, publication time and recency of every article id, from the stored table.
+
+    The table is written when none was made from the same logs, articles and parameters."""
+    spark = inp.spark
+    root = root or job_folder(spark, "ranking_signals", key=hashlib.sha256(inp.tables_dir.encode()).hexdigest()[:32])
+    sources = [inp.tables.path(name) for name in ("reading_logs", "articles")]
+    params = {"inputs": files.fingerprint(spark, sources), "prepare": inp.params.as_dict(), "as_of": str(inp.as_of)}
+    commit = store.latest_usable(spark, root, ["signals"], params=params)
+    if commit is None:
+        table = signals.ranking_signals(inp.dated_times, inp.popularity, inp.as_of)
+        commit = store.commit_tables(spark, root, {"signals": table}, params=params)
     return store.read(spark, commit, "signals")
 
 
+def ranking_inputs(spark: SparkSession, tables_dir: str) -> Inputs:
+    """Inputs whose rankable articles come from the stored signals, so that ranking scans no reading logs for them."""
+    inp = Inputs(spark, tables_dir)
+    rankable = stored_signals(inp).where(F.col("popularity").isNotNull() & F.col("published_at").isNotNull())
+    inp.rankable = rankable.select("item_id", "n_views", "popularity", "published_at", "recency")
+    return inp
+
+
+def load_ranking_signals(spark: SparkSession, tables_dir: str, out_root: str | None = None) -> DataFrame:
+    """Start-up job of the ranking side: make sure that the signals table is up to date, and return it."""
+    return stored_signals(Inputs(spark, tables_dir), out_root)
+
+
 def system_health(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Health summary of the serving signals."""
     inp = Inputs(spark, tables_dir)

@@ -76,18 +76,11 @@ def commit_tables(
 def commits(spark: SparkSession, root: str) -> list[Commit]:
     """All committed versions of a table set, oldest first."""
     root = root.rstrip("/")
-    found = []
-    for child in files.list_children(spark, f"{root}/{COMMITS}"):
-        if not child.startswith("v="):
-            continue
-        path = f"{root}/{COMMITS}/{child}"
-        if not files.is_committed(spark, path):
-            continue
-        row = spark.read.schema("version string, counts string, params string").json(path).first()
-        if row is None:
-            continue
-        found.append(Commit(root, row.version, json.loads(row.counts), json.loads(row.params)))
-    return sorted(found, key=lambda c: c.version)
+    done = [path.rsplit("/", 1)[0] for path in files.glob_matches(spark, f"{root}/{COMMITS}/v=*/_SUCCESS")]
+    if not done:
+        return []
+    rows = spark.read.schema("version string, counts string, params string").json(done).collect()
+    return sorted((Commit(root, r.version, json.loads(r.counts), json.loads(r.params)) for r in rows), key=lambda c: c.version)
 
 
 def latest_usable(

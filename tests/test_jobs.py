@@ -80,8 +80,11 @@ def test_catalogue_merge_is_idempotent_and_order_free(spark, odd):
     for batch in (right, left):
         catalogue.merge_catalogue_batch(spark, root_b, batch)
     one_shot = catalogue.upsert_articles(clean)
-    assert same_rows(catalogue.current_catalogue(spark, root_a), one_shot)
-    assert same_rows(catalogue.current_catalogue(spark, root_b), one_shot)
+    assert same_rows(catalogue.current_catalogue(spark, root_a, clean.schema), one_shot)
+    assert same_rows(catalogue.current_catalogue(spark, root_b, clean.schema), one_shot)
+    assert catalogue.merge_catalogue_batch(spark, root_a, clean) == 0
+    changed = clean.where(F.col("item_id").isNotNull()).limit(1).withColumn("caption", F.lit("a caption made up for the test"))
+    assert catalogue.merge_catalogue_batch(spark, root_a, changed) == 1
 
 
 def test_prepare_then_resume_reuses_and_ignores_half_written(spark, sf001):

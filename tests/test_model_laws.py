@@ -105,7 +105,7 @@ def test_training_learns_planted_groups():
     hold = rng.random(len(labels)) < 0.2
     w = scorer.init_dense(width, cfg)
     for epoch in range(30):
-        scorer.train_shard(users, items, u_rows[~hold], i_rows[~hold], feats[i_rows[~hold]], labels[~hold], w, cfg, 0.01, seed=epoch)
+        scorer.train_shard(users, items, u_rows[~hold], i_rows[~hold], feats, labels[~hold], w, cfg, 0.01, seed=epoch)
     p = scorer.predict(users[u_rows[hold]], items[i_rows[hold]], feats[i_rows[hold]], w, cfg)
     assert ((p > 0.5) == (labels[hold] == 1.0)).mean() > 0.8
 

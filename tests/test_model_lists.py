@@ -139,3 +139,9 @@ def test_leave_last_out_rows(spark, sf001):
     want = duck(sf001).sql(evaluation_job.LEAVE_LAST_OUT_COLD_START_SQL).fetchall()[0]
     assert got["cold_start"] == pytest.approx(want[1:]) and got["modelo"][0] == want[1]
     assert got["modelo"][2] == pytest.approx(got["modelo"][1] / got["modelo"][0])
+
+
+def test_ranking_reads_stored_signals_until_inputs_change(spark, sf001, inputs):
+    first, again = (signals_job.ranking_inputs(spark, sf001).rankable for _ in range(2))
+    assert first.inputFiles() == again.inputFiles() and not [f for f in again.inputFiles() if "reading_logs" in f]
+    assert sorted(map(tuple, again.collect())) == sorted(map(tuple, inputs.rankable.collect()))
