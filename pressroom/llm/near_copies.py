@@ -9,9 +9,10 @@ value left out, and all such pairs meet. Pairs that meet are confirmed on the
 full shingle sets.
 
 In a large family of loosely related texts most pairs that meet are not
-similar enough. Before their texts are fetched, such pairs are compared by a
-longer signature of 1,024 single bits; only pairs whose bits differ more than
-similar texts do in one of about 30,000 cases are left out.
+similar enough. Shingles that no other text holds tell such texts apart: they
+are in no intersection, so their number bounds how similar a text can be to
+any other. Pairs beyond that bound are left out before their texts are
+fetched, and no similar pair is among them.
 """
 
 from __future__ import annotations
@@ -32,14 +33,9 @@ from .tables import corpus_table, keep
 SHINGLE_WORDS = 5
 MIN_SIMILARITY_PCT = 75
 CHUNKS, CHUNK_VALUES = 8, 4
-# Similar texts differ in an eighth of the bits, 128 on average; four standard deviations above are 170.
-OUTLINE_WORDS, MAX_OUTLINE_BITS = 16, 170
-
-OUTLINE = [f"bits_{k}" for k in range(OUTLINE_WORDS)]
 
 _rng = np.random.Generator(np.random.PCG64(20260601))
 SEEDS = _rng.integers(1, 1 << 63, CHUNKS * CHUNK_VALUES, dtype=np.uint64)
-OUTLINE_SEEDS = _rng.integers(1, 1 << 63, OUTLINE_WORDS * 32, dtype=np.uint64)
 SIGNED = np.int64
 
 
@@ -64,15 +60,6 @@ def index_keys(items: np.ndarray) -> np.ndarray:
     return np.concatenate(keys).astype(SIGNED)
 
 
-def outline(items: np.ndarray) -> np.ndarray:
-    """One bit of each of 1,024 smallest hashes, as 16 integers; two hashes come from each product."""
-    lowest = np.empty((len(OUTLINE_SEEDS), 2), dtype=np.uint32)
-    for k, seed in enumerate(OUTLINE_SEEDS):
-        lowest[k] = ((items ^ seed) * np.uint64(hashing.BASE)).view(np.uint32).reshape(-1, 2).min(axis=0)
-    bits = (hashing.mix(lowest.astype(np.uint64).ravel()) & np.uint64(1)).astype(np.uint8)
-    return np.packbits(bits).view(np.int64)
-
-
 def _sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         rows = []
@@ -84,10 +71,9 @@ def _sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame(rows, columns=["doc_id", "n_shingles", "set_a", "set_b", "keys"])
 
 
-def _outlines(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
-        rows = [(doc_id, *outline(shingles(text)).tolist()) for doc_id, text in zip(batch["doc_id"], batch["text"])]
-        yield pd.DataFrame(rows, columns=["doc_id", *OUTLINE])
+        yield pd.DataFrame({"doc_id": batch["doc_id"], "items": [shingles(text).astype(SIGNED) for text in batch["text"]]})
 
 
 def _confirm(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -101,25 +87,47 @@ def _confirm(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def _similar(pairs: DataFrame, texts: DataFrame) -> DataFrame:
-    """The pairs (a, b) whose full shingle sets are similar enough."""
+    """The pairs (a, b) whose full shingle sets are similar enough.
+
+    Texts of documents that stand second, often the leads of many, are filtered before they are joined."""
     first = texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a"))
-    second = texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b"))
-    return pairs.join(first, "a").join(second, "b").mapInPandas(_confirm, "a long, b long")
+    second = texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")).join(pairs.select("b").distinct(), "b", "left_semi")
+    return first.join(pairs, "a").join(second, "b").mapInPandas(_confirm, "a long, b long")
+
+
+def _similar_sets(common: str) -> str:
+    """The condition that sets of n_a and n_b shingles are similar enough with ``common`` ones in both."""
+    return f"100 * {common} >= {MIN_SIMILARITY_PCT} * (n_a + n_b - {common})"
 
 
-def _size_fits(one: str, other: str) -> str:
-    """No pair whose sizes differ more can reach the similarity."""
-    return f"100 * least({one}, {other}) >= {MIN_SIMILARITY_PCT} * greatest({one}, {other})"
+# First by the shingles of each set that some other text holds too, which is quick, then by the sets themselves.
+CLOSE = _similar_sets("least(held_a, held_b)") + " and " + _similar_sets("size(array_intersect(items_a, items_b))")
+
+
+def _between_groups(members: DataFrame, groups: DataFrame) -> DataFrame:
+    """The members of index entries that hold more than one group, each with its group and the entry's largest group."""
+    grouped = keep(
+        members.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id")),
+        "grouped",
+    )
+    largest = (
+        grouped.groupBy("key", "component").count().groupBy("key")
+        .agg(F.max(F.struct("count", "component")).alias("top"), F.count("*").alias("groups"))
+        .where("groups > 1").select("key", F.col("top.component").alias("largest"))
+    )
+    return keep(grouped.join(largest, "key"), "mixed")
 
 
 def near_copy_groups(docs: DataFrame) -> DataFrame:
     """(doc_id, text) to (doc_id, n_shingles, component_id), one row per input row.
 
     Texts with equal shingle sets form one class, represented by its smallest
-    id. Representatives meet in the index. Each index entry first compares its
-    members with the one that meets most others; only members still in
-    different groups are then compared with each other, so a group of copies
-    costs one comparison per member and no link between groups is missed.
+    id. Representatives meet in the index. Each index entry has a lead, the
+    member that meets most others. A text is first compared with the lead that
+    it shares most entries with, then with its other leads, and only members
+    still in different groups are compared with each other, so a group of
+    copies costs about one comparison per member and no link between groups is
+    missed.
 
     Null or empty texts and texts without words have no shingles and stay
     alone. Rows that share a doc_id count as one document; rows with a null
@@ -142,47 +150,41 @@ def near_copy_groups(docs: DataFrame) -> DataFrame:
         meeting.join(weights, "doc_id").groupBy("key").agg(central.alias("lead")).select("key", "lead.lead_id", "lead.lead_n"),
         "leads",
     )
-    members = keep(meeting.join(leads, "key"), "members")
-    texts = keep(docs.join(members.select("doc_id").distinct(), "doc_id", "left_semi").dropDuplicates(["doc_id"]), "texts")
-
-    star = keep(
-        members.where("doc_id != lead_id").where(_size_fits("n_shingles", "lead_n"))
-        .select(F.least("doc_id", "lead_id").alias("a"), F.greatest("doc_id", "lead_id").alias("b")).distinct(),
-        "star",
-    )
-    links = keep(_similar(star, texts), "star-links")
-    groups = keep(connected_components(links), "groups")
-    grouped = keep(
-        members.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-        .select("key", "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component")),
-        "grouped",
-    )
-    largest = keep(
-        grouped.groupBy("key", "component").count().groupBy("key")
-        .agg(F.max(F.struct("count", "component")).alias("top"), F.count("*").alias("groups"))
-        .where("groups > 1").select("key", F.col("top.component").alias("largest")),
-        "largest",
-    )
-    mixed = keep(grouped.join(largest, "key"), "mixed")
-    outlines = keep(
-        texts.join(mixed.select("doc_id").distinct(), "doc_id", "left_semi")
-        .mapInPandas(_outlines, "doc_id long, " + ", ".join(f"{b} long" for b in OUTLINE)),
-        "outlines",
-    )
-    outlined = keep(mixed.join(outlines, "doc_id"), "outlined")
-    outside = outlined.where("component != largest").select(
-        "key", F.col("doc_id").alias("one"), F.col("component").alias("one_in"), F.col("n_shingles").alias("one_n"),
-        *(F.col(b).alias(f"one_{b}") for b in OUTLINE),
-    )
-    differing = " + ".join(f"bit_count({b} ^ one_{b})" for b in OUTLINE)
+    members = keep(meeting.join(leads, "key").select("key", "doc_id", F.col("n_shingles").alias("n"), "lead_id", "lead_n"), "members")
+    repeated = usable.groupBy("doc_id").count().where("count > 1").take(1)
+    texts = keep(docs.dropDuplicates(["doc_id"]), "texts") if repeated else docs
+
+    by_lead = members.where("doc_id != lead_id").groupBy("doc_id", "n", "lead_id", "lead_n").agg(F.count("*").alias("times"))
+    likeliest = by_lead.groupBy("doc_id").agg(F.max(F.struct("times", "lead_id")).alias("best"))
+    tried = keep(likeliest.select(F.col("doc_id").alias("a"), F.col("best.lead_id").alias("b")), "tried")
+    links = keep(_similar(tried, texts), "links")
+    mixed = _between_groups(members, connected_components(links))
+
+    sets = texts.join(mixed.select("doc_id").distinct(), "doc_id", "left_semi").mapInPandas(_sets, "doc_id long, items array<long>")
+    sets = keep(sets, "sets")
+    alone = sets.select("doc_id", F.explode("items").alias("item")).groupBy("item").agg(F.count("*").alias("texts"), F.min("doc_id").alias("doc_id"))
+    private = alone.where("texts = 1").groupBy("doc_id").agg(F.count("*").alias("private"))
+    held = F.size("items") - F.coalesce("private", F.lit(0))
+    sets = keep(sets.join(private, "doc_id", "left").select("doc_id", "items", held.alias("held")).where(f"100 * held >= {MIN_SIMILARITY_PCT} * size(items)"), "held")
+
+    side = lambda name: [F.col(c).alias(f"{c}_{name}") for c in ("doc_id", "component", "n", "held", "items")]
+    pair = [F.col("doc_id_a").alias("a"), F.col("doc_id_b").alias("b")]
+    grouped = mixed.select("doc_id", "component", "n").distinct().join(sets, "doc_id")
+    led = mixed.select("doc_id", F.col("lead_id").alias("doc_id_b")).distinct().join(grouped, "doc_id").select("doc_id_b", *side("a"))
+    to_leads = led.join(grouped.select(*side("b")), "doc_id_b").where("component_a != component_b").where(CLOSE).select(*pair)
+    links = keep(links.union(to_leads), "links")
+
+    mixed = _between_groups(mixed.drop("component", "largest"), connected_components(links))
+    keys = mixed.groupBy("doc_id").agg(F.collect_list("key").alias("keys"))
+    mixed = mixed.join(keys.join(sets, "doc_id"), "doc_id")
+    outside = mixed.where("component != largest").select("key", F.col("keys").alias("keys_a"), *side("a"))
+    once = "key = array_min(array_intersect(keys_a, keys_b))"  # a pair that meets under several keys is compared under one
     rest = (
-        outside.join(outlined, "key").where("component != one_in").where("component = largest or one < doc_id")
-        .where(_size_fits("one_n", "n_shingles")).where(f"{differing} <= {MAX_OUTLINE_BITS}")
-        .select(F.least("one", "doc_id").alias("a"), F.greatest("one", "doc_id").alias("b")).distinct()
-        .join(star, ["a", "b"], "left_anti")
+        outside.join(mixed.select("key", "largest", F.col("keys").alias("keys_b"), *side("b")), "key")
+        .where("component_a != component_b").where("component_b = largest or doc_id_a < doc_id_b")
+        .where(once).where(CLOSE).select(*pair)
     )
-    between = _similar(keep(rest, "rest"), texts)
-    groups = keep(connected_components(links.union(between)), "groups")
+    groups = keep(connected_components(links.union(rest)), "groups")
 
     named = signed.drop("keys").join(classes, ["set_a", "set_b"], "left")
     return named.join(groups.withColumnRenamed("node", "first_id"), "first_id", "left").select(
