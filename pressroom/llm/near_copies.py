@@ -9,10 +9,8 @@ value left out, and all such pairs meet. Pairs that meet are confirmed on the
 full shingle sets.
 
 In a large family of loosely related texts most pairs that meet are not
-similar enough. Shingles that no other text holds tell such texts apart: they
-are in no intersection, so their number bounds how similar a text can be to
-any other. Pairs beyond that bound are left out before their texts are
-fetched, and no similar pair is among them.
+similar enough. The join itself therefore counts the shingles that two sets
+share, by 32-bit hashes, and only pairs that can be similar leave it.
 """
 
 from __future__ import annotations
@@ -73,7 +71,7 @@ def _sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 def _sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
-        yield pd.DataFrame({"doc_id": batch["doc_id"], "items": [shingles(text).astype(SIGNED) for text in batch["text"]]})
+        yield pd.DataFrame({"doc_id": batch["doc_id"], "items": [np.unique(shingles(text).astype(np.uint32)).view(np.int32) for text in batch["text"]]})
 
 
 def _confirm(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -95,13 +93,14 @@ def _similar(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     return first.join(pairs, "a").join(second, "b").mapInPandas(_confirm, "a long, b long")
 
 
-def _similar_sets(common: str) -> str:
-    """The condition that sets of n_a and n_b shingles are similar enough with ``common`` ones in both."""
-    return f"100 * {common} >= {MIN_SIMILARITY_PCT} * (n_a + n_b - {common})"
+def _can_be_close(common: str) -> str:
+    """Whether sets of n_a and n_b shingles can be similar enough with ``common`` ones in both."""
+    return f"100 * ({common}) >= {MIN_SIMILARITY_PCT} * (n_a + n_b - ({common}))"
 
 
-# First by the shingles of each set that some other text holds too, which is quick, then by the sets themselves.
-CLOSE = _similar_sets("least(held_a, held_b)") + " and " + _similar_sets("size(array_intersect(items_a, items_b))")
+# Two shingles of one set hardly ever have the same 32 bits; the second bound allows for such cases in long texts.
+SIZES_FIT = _can_be_close("least(n_a, n_b)")
+SETS_FIT = _can_be_close("size(array_intersect(items_a, items_b)) + least(n_a, n_b) div 4096")
 
 
 def _between_groups(members: DataFrame, groups: DataFrame) -> DataFrame:
@@ -124,10 +123,9 @@ def near_copy_groups(docs: DataFrame) -> DataFrame:
     Texts with equal shingle sets form one class, represented by its smallest
     id. Representatives meet in the index. Each index entry has a lead, the
     member that meets most others. A text is first compared with the lead that
-    it shares most entries with, then with its other leads, and only members
-    still in different groups are compared with each other, so a group of
-    copies costs about one comparison per member and no link between groups is
-    missed.
+    it shares most entries with; only members still in different groups are
+    then compared with each other, so a group of copies costs about one
+    comparison per member and no link between groups is missed.
 
     Null or empty texts and texts without words have no shingles and stay
     alone. Rows that share a doc_id count as one document; rows with a null
@@ -160,31 +158,17 @@ def near_copy_groups(docs: DataFrame) -> DataFrame:
     links = keep(_similar(tried, texts), "links")
     mixed = _between_groups(members, connected_components(links))
 
-    sets = texts.join(mixed.select("doc_id").distinct(), "doc_id", "left_semi").mapInPandas(_sets, "doc_id long, items array<long>")
-    sets = keep(sets, "sets")
-    alone = sets.select("doc_id", F.explode("items").alias("item")).groupBy("item").agg(F.count("*").alias("texts"), F.min("doc_id").alias("doc_id"))
-    private = alone.where("texts = 1").groupBy("doc_id").agg(F.count("*").alias("private"))
-    held = F.size("items") - F.coalesce("private", F.lit(0))
-    sets = keep(sets.join(private, "doc_id", "left").select("doc_id", "items", held.alias("held")).where(f"100 * held >= {MIN_SIMILARITY_PCT} * size(items)"), "held")
-
-    side = lambda name: [F.col(c).alias(f"{c}_{name}") for c in ("doc_id", "component", "n", "held", "items")]
-    pair = [F.col("doc_id_a").alias("a"), F.col("doc_id_b").alias("b")]
-    grouped = mixed.select("doc_id", "component", "n").distinct().join(sets, "doc_id")
-    led = mixed.select("doc_id", F.col("lead_id").alias("doc_id_b")).distinct().join(grouped, "doc_id").select("doc_id_b", *side("a"))
-    to_leads = led.join(grouped.select(*side("b")), "doc_id_b").where("component_a != component_b").where(CLOSE).select(*pair)
-    links = keep(links.union(to_leads), "links")
-
-    mixed = _between_groups(mixed.drop("component", "largest"), connected_components(links))
-    keys = mixed.groupBy("doc_id").agg(F.collect_list("key").alias("keys"))
+    keys = keep(mixed.groupBy("doc_id").agg(F.collect_list("key").alias("keys")), "keys")
+    sets = keep(texts.join(keys.select("doc_id"), "doc_id", "left_semi").mapInPandas(_sets, "doc_id long, items array<int>"), "sets")
     mixed = mixed.join(keys.join(sets, "doc_id"), "doc_id")
-    outside = mixed.where("component != largest").select("key", F.col("keys").alias("keys_a"), *side("a"))
+    side = lambda name: [F.col(c).alias(f"{c}_{name}") for c in ("doc_id", "component", "n", "keys", "items")]
     once = "key = array_min(array_intersect(keys_a, keys_b))"  # a pair that meets under several keys is compared under one
     rest = (
-        outside.join(mixed.select("key", "largest", F.col("keys").alias("keys_b"), *side("b")), "key")
+        mixed.where("component != largest").select("key", *side("a")).join(mixed.select("key", "largest", *side("b")), "key")
         .where("component_a != component_b").where("component_b = largest or doc_id_a < doc_id_b")
-        .where(once).where(CLOSE).select(*pair)
+        .where(SIZES_FIT).where(once).where(SETS_FIT).select(F.col("doc_id_a").alias("a"), F.col("doc_id_b").alias("b"))
     )
-    groups = keep(connected_components(links.union(rest)), "groups")
+    groups = keep(connected_components(links.union(_similar(keep(rest, "rest"), texts))), "groups")
 
     named = signed.drop("keys").join(classes, ["set_a", "set_b"], "left")
     return named.join(groups.withColumnRenamed("node", "first_id"), "first_id", "left").select(
