@@ -59,6 +59,12 @@ def is_committed(spark: SparkSession, table_path: str) -> bool:
     return exists(spark, f"{table_path.rstrip('/')}/_SUCCESS")
 
 
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the caller has made itself."""
+    fs, hpath = _fs_and_path(spark, path)
+    fs.delete(hpath, True)
+
+
 def new_version() -> str:
     """A sortable, unique version name: UTC time to the microsecond plus a random suffix."""
     stamp = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S%f")
