@@ -50,42 +50,68 @@ def words_in(text: Column) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
 
 
-def mix_sources(docs: DataFrame, seed: int = 17) -> DataFrame:
-    """(doc_id, source, text) to (doc_id, source, size, source_size, target, taken), one row per input row.
+def _order(seed: int) -> Column:
+    """The fixed random order in which a source's documents are taken."""
+    return F.xxhash64(F.lit(seed), F.col("doc_id").cast("long"))
 
-    ``taken`` counts the words the mix takes from a document, repeats
-    included. The order within a source depends on the seed and doc_id only,
-    so reruns agree. Rows are range-sorted by source and order, which splits a
-    large source over many tasks; each task's word total is added up across
-    tasks. Null texts have no words; null sources are one source; repeated
-    rows count each; an empty table gives no rows.
-    """
+
+def _taken(docs: DataFrame, seed: int) -> DataFrame:
+    """Per row its key in the order, ``whole`` passes over its source and the words ``last`` taken in the pass after them."""
     sizes = docs.select(
         F.col("doc_id").cast("long").alias("doc_id"), F.col("source").cast("string").alias("source"), words_in(F.col("text")).alias("size")
     )
     order = ["source", "key", "doc_id", "size"]
-    ranged = keep(
-        sizes.withColumn("key", F.xxhash64(F.lit(seed), "doc_id")).repartitionByRange(*order)
-        .withColumn("part", F.spark_partition_id()),
-        "ranged",
-    )
+    ranged = keep(sizes.withColumn("key", _order(seed)).repartitionByRange(*order).withColumn("part", F.spark_partition_id()), "ranged")
     targets = keep(source_targets(ranged), "targets")
     parts = ranged.groupBy("source", "part").agg(F.sum("size").alias("in_part"))
     before = Window.partitionBy("source").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     earlier = parts.select("source", "part", F.coalesce(F.sum("in_part").over(before), F.lit(0)).alias("earlier"))
     same = lambda one, other: one["source"].eqNullSafe(other["source"])
-    known = keep(
-        earlier.join(F.broadcast(targets), same(earlier, targets)).select(earlier["source"], "part", "earlier", "source_size", "target"), "known"
-    )
+    known = keep(earlier.join(targets, same(earlier, targets)).select(earlier["source"], "part", "earlier", "source_size", "target"), "known")
     within = Window.partitionBy("part", "source").orderBy("key", "doc_id", "size").rowsBetween(Window.unboundedPreceding, 0)
     rows = ranged.withColumn("through", F.sum("size").over(within))
     joined = rows.join(known, same(rows, known) & (rows["part"] == known["part"])).select(
-        "doc_id", rows["source"], "size", "source_size", "target", (F.col("earlier") + F.col("through") - F.col("size")).alias("position")
+        "key", "doc_id", rows["source"], "size", "source_size", "target", (F.col("earlier") + F.col("through") - F.col("size")).alias("position")
     )
     budget = F.floor(F.col("target") + 1e-6)
     whole = F.when(F.col("source_size") > 0, F.floor(budget / F.col("source_size"))).otherwise(0)
     last = F.greatest(F.lit(0), F.least("size", budget - whole * F.col("source_size") - F.col("position")))
-    return joined.select("doc_id", "source", "size", "source_size", "target", (whole * F.col("size") + last).cast("long").alias("taken"))
+    return joined.withColumn("whole", whole.cast("long")).withColumn("last", last.cast("long"))
+
+
+def mix_sources(docs: DataFrame, seed: int = 17) -> DataFrame:
+    """(doc_id, source, text) to (doc_id, source, size, source_size, target, taken), one row per input row.
+
+    ``taken`` counts the words the mix takes from a document, repeats
+    included. The order within a source depends on the seed and doc_id only,
+    so reruns agree. Rows are range-sorted by source and order, which splits a
+    large source over many tasks; each task's word total is added up across
+    tasks. Null texts have no words; null sources are one source; repeated
+    rows count each; an empty table gives no rows.
+    """
+    taken = F.col("whole") * F.col("size") + F.col("last")
+    return _taken(docs, seed).select("doc_id", "source", "size", "source_size", "target", taken.cast("long").alias("taken"))
+
+
+def mixed_texts(docs: DataFrame, seed: int = 17) -> DataFrame:
+    """The mix itself: each row of ``docs`` once per pass that takes it, the last text of a source cut where the budget ends.
+
+    All documents of a source up to one place in its order are taken in the
+    last pass, so that place alone is joined to the documents and no text is
+    moved. Documents without words are not taken. Exact repeats of the row at
+    that place are cut alike.
+    """
+    here = F.struct(F.col("key"), F.col("doc_id"), F.col("size"))
+    ends = _taken(docs, seed).groupBy("source", "whole").agg(F.max(F.when(F.col("last") > 0, F.struct(here.alias("at"), "last"))).alias("end"))
+    ends = keep(ends.withColumnRenamed("source", "of"), "ends")
+    sized = docs.withColumn("key", _order(seed)).withColumn("size", words_in(F.col("text"))).where("size > 0")
+    rows = sized.join(ends, F.col("source").cast("string").eqNullSafe(F.col("of")))
+    place = F.struct(F.col("key"), F.col("doc_id").cast("long").alias("doc_id"), F.col("size"))
+    passes = F.col("whole") + F.when(place <= F.col("end.at"), 1).otherwise(0)
+    rows = rows.where(passes > 0).withColumn("nth", F.explode(F.sequence(F.lit(1).cast("long"), passes)))
+    first = F.concat(F.lit(r"^(?:[\x20\x09-\x0D]*+[^\x20\x09-\x0D]++){"), F.col("end.last").cast("string"), F.lit("}+"))
+    cut = (F.col("nth") > F.col("whole")) & (place == F.col("end.at")) & (F.col("end.last") < F.col("size"))
+    return rows.withColumn("text", F.when(cut, F.regexp_substr("text", first)).otherwise(F.col("text"))).select(*docs.columns)
 
 
 def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -13,6 +13,7 @@ import os
 import zlib
 from collections.abc import Callable, Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -33,9 +34,15 @@ PIECES = (
 )
 
 
+def id_type(vocabulary_size: int) -> str:
+    """How token ids are stored: as few little-endian bytes as the vocabulary allows."""
+    return "<u2" if vocabulary_size <= 1 << 16 else "<u4"
+
+
 def _cutter(tokenizer_path: str) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encoder, part, seen = WordEncoder(tokenizer_path), TaskContext.get().partitionId(), {}
+        width = id_type(encoder.tokenizer.get_vocab_size())
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch["doc_id"], batch["text"]):
@@ -44,7 +51,8 @@ def _cutter(tokenizer_path: str) -> Callable[[Iterator[pd.DataFrame]], Iterator[
                     piece = ids[at : at + 4 * SEQUENCE_TOKENS]
                     size = -(-len(piece) // (4 * STEP))
                     nth = seen[size] = seen.get(size, -1) + 1
-                    rows.append((doc_id, at // 4, len(piece) // 4, piece, zlib.crc32(piece), len(ids) // 4, size, part, nth))
+                    stored = np.frombuffer(piece, dtype="<u4").astype(width).tobytes()
+                    rows.append((doc_id, at // 4, len(piece) // 4, stored, zlib.crc32(piece), len(ids) // 4, size, part, nth))
             yield pd.DataFrame(rows, columns=[c.split()[0] for c in PIECES.split(",")]).astype({"doc_id": "Int64"})
 
     return cut
@@ -65,8 +73,8 @@ def pack_documents(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     """(doc_id, text) to one row per piece, with its token ids and its place.
 
     Columns: doc_id, start and length of the piece in the document's ids, ids
-    (little-endian unsigned 32-bit) and their ids_crc32, doc_tokens,
-    sequence_id and offset. Offsets in a sequence are gapless from 0. A null or
+    (unsigned, of the type that ``id_type`` gives), ids_crc32 (of the ids as
+    unsigned 32-bit integers), doc_tokens, sequence_id and offset. Offsets in a sequence are gapless from 0. A null or
     empty text is the end-of-document id alone. Repeated rows are packed each;
     a null doc_id stays null. An empty table gives no rows.
     """

@@ -69,10 +69,11 @@ def _remove(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         rows = []
         for text, repeated in zip(batch["text"], batch["repeated"]):
             data = hashing.as_bytes(text)
-            starts, sentence, begin, stop, _ = clause_spans(data)
+            starts, sentence, begin, stop, spans = clause_spans(data)
             gone = np.zeros(len(starts) + 1, dtype=int)
             if repeated is not None and len(repeated):
-                at = np.asarray(repeated, dtype=int)
+                # Rows may share a doc_id: only what stands at the same place in this very text goes.
+                at = np.array([r["nth"] for r in repeated if r["nth"] < len(spans) and spans[r["nth"]].astype(np.int64) == r["span"]], dtype=int)
                 np.add.at(gone, begin[at], 1)
                 np.add.at(gone, stop[at], -1)
             gone = np.cumsum(gone)[:-1] > 0
@@ -99,7 +100,7 @@ def remove_repeated_sentences(docs: DataFrame) -> DataFrame:
     first = F.min(F.struct("doc_id", "nth"))
     repeats = keep(spans.groupBy("span").agg(first.alias("first"), F.count("*").alias("n")).where("n > 1").select("span", "first"), "repeats")
     later = spans.join(repeats, "span").where(F.struct("doc_id", "nth") != F.col("first"))
-    per_document = later.groupBy("doc_id").agg(F.collect_set("nth").alias("repeated"))
+    per_document = later.groupBy("doc_id").agg(F.collect_set(F.struct("nth", "span")).alias("repeated"))
     return docs.join(per_document, "doc_id", "left").mapInPandas(_remove, "doc_id long, n_sentences long, n_removed long, text string")
 
 

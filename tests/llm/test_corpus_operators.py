@@ -87,7 +87,7 @@ def test_packing_keeps_every_token_once(docs, rows, empty):
     encoder = WordEncoder(path).tokenizer
     for doc_id, text, *_ in rows:
         own = got[got.doc_id == doc_id].sort_values("start")
-        ids = np.frombuffer(b"".join(own.ids), dtype="<u4").tolist()
+        ids = np.frombuffer(b"".join(own.ids), dtype=packing.id_type(encoder.get_vocab_size())).tolist()
         assert ids == encoder.encode(text or "", add_special_tokens=False).ids + [1]
         assert (own.start == own.length.cumsum() - own.length).all() and (own.doc_tokens == len(ids)).all()
     placed = got.sort_values(["sequence_id", "offset"])
@@ -178,6 +178,14 @@ def test_repeated_sentences_go_after_their_first_occurrence(spark):
     assert got[3].text is None and got[4].text == "" and got[5].text == "Short. Short."
 
 
+def test_rows_that_share_an_id_lose_only_their_own_repeats(spark):
+    rng = random.Random(12)
+    shared, other = (" ".join(prose(rng, 30)) + "." for _ in range(2))
+    rows = [(1, shared), (2, f"{other} {shared}"), (2, "short"), (2, shared + " More.")]
+    got = repeated_sentences.remove_repeated_sentences(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert Counter((r.doc_id, r.text.strip()) for r in got) == Counter([(1, shared), (2, other), (2, "short"), (2, "More.")])
+
+
 def test_repeated_clauses_go_from_the_middle_of_sentences(spark):
     words = [f"w{k}" for k in range(90)]
     passage = f"{' '.join(words[:30])}, {' '.join(words[30:60])}"
