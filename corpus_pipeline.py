@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pressroom.llm import mixing, near_copies, packing, personal_data, quality_classifier
-from pressroom.llm.tables import corpus_table, keep
+from pressroom.llm.tables import corpus_table, intermediate_tables, keep
+from pressroom.sources.workspace import job_folder
 
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
@@ -27,13 +28,18 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row of each group of near copies: that with the smallest doc_id, whether or not ids repeat."""
-    rows = keep(docs.select(*COLUMNS).withColumn("row", F.monotonically_increasing_id()), "rows")
-    groups = near_copies.near_copy_groups(rows.select(F.col("row").alias("doc_id"), "text"))
+    """One row of each group of near copies: that with the smallest doc_id, whether or not ids repeat.
+
+    Rows are told apart by their ids; only where an id repeats or is missing do all rows get new keys first."""
+    rows = docs.select(*COLUMNS).withColumn("row", F.col("doc_id").cast("long"))
+    if rows.groupBy("row").count().where("row is null or count > 1").take(1):
+        rows = keep(rows.withColumn("row", F.monotonically_increasing_id()), "rows")
+    groups = keep(near_copies.near_copy_groups(rows.select(F.col("row").alias("doc_id"), "text")), "groups")
     members = groups.select(F.col("doc_id").alias("row"), "component_id").join(rows.select("row", "doc_id"), "row")
     first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row")).alias("first")
-    kept = keep(members.groupBy("component_id").agg(first).select("first.row"), "kept")
-    return rows.join(kept, "row", "left_semi").select(*COLUMNS)
+    kept = members.groupBy("component_id").agg(first).select("first.row")
+    dropped = keep(members.select("row").join(kept, "row", "left_anti"), "dropped")
+    return rows.join(dropped, "row", "left_anti").select(*COLUMNS)
 
 
 def hide_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -44,18 +50,8 @@ def hide_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def mix_to_targets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per pass in which the mix takes a document; the last one taken from a source may end early.
-
-    Rows that share a doc_id are taken alike."""
-    mixed = mixing.mix_sources(docs).where("taken > 0").groupBy("doc_id")
-    taken = keep(mixed.agg(F.max("size").alias("size"), F.max("taken").alias("taken")).withColumnRenamed("doc_id", "id"), "taken")
-    passes = F.sequence(F.lit(0), F.expr("cast((taken - 1) div size as int)"))
-    rows = docs.select(*COLUMNS).join(taken, F.col("doc_id").eqNullSafe(F.col("id"))).withColumn("nth", F.explode(passes))
-    words = F.least(F.col("size"), F.col("taken") - F.col("nth") * F.col("size"))
-    first = F.concat(F.lit(r"^(?:[\x20\x09-\x0D]*+[^\x20\x09-\x0D]++){"), words.cast("string"), F.lit("}+"))
-    cut = F.regexp_substr("text", first)
-    text = F.when(words < F.col("size"), cut).otherwise(F.col("text"))
-    return rows.withColumn("text", text).withColumn("n_chars", F.length("text").cast("long")).select(*COLUMNS)
+    """One row per pass in which the mix takes a document; the last one taken from a source may end early."""
+    return mixing.mixed_texts(docs.select(*COLUMNS)).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -74,8 +70,14 @@ STAGES: list[tuple[str, Stage]] = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the documents under ``sf_dir``; each result is written and read again."""
+    """Apply all stages to the documents under ``sf_dir``; each result is written and read again.
+
+    The tables that a stage writes on its way are deleted once its result is written."""
     docs = corpus_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = keep(stage(spark, docs, sf_dir), f"stage-{name.replace(' ', '-')}")
+        path = job_folder(spark, f"llm-stage-{name.replace(' ', '-')}")
+        with intermediate_tables(spark):
+            result = stage(spark, docs, sf_dir)
+            result.write.option("compression", "zstd").parquet(path)
+        docs = spark.read.schema(result.schema).parquet(path)
     return docs
