@@ -9,8 +9,9 @@ value left out, and all such pairs meet. Pairs that meet are confirmed on the
 full shingle sets.
 
 In a large family of loosely related texts most pairs that meet are not
-similar enough. The join itself therefore counts the shingles that two sets
-share, by 32-bit hashes, and only pairs that can be similar leave it.
+similar enough. Texts with too many shingles that no other text holds drop out
+first: they can't be similar to any. The join itself then counts the shingles
+that two sets share, by 32-bit hashes, and only pairs that can be similar leave it.
 """
 
 from __future__ import annotations
@@ -99,7 +100,7 @@ def _can_be_close(common: str) -> str:
 
 
 # Two shingles of one set hardly ever have the same 32 bits; the second bound allows for such cases in long texts.
-SIZES_FIT = _can_be_close("least(n_a, n_b)")
+SIZES_FIT = _can_be_close("least(held_a, held_b)")
 SETS_FIT = _can_be_close("size(array_intersect(items_a, items_b)) + least(n_a, n_b) div 4096")
 
 
@@ -159,8 +160,11 @@ def near_copy_groups(docs: DataFrame) -> DataFrame:
 
     keys = keep(mixed.groupBy("doc_id").agg(F.collect_list("key").alias("keys")), "keys")
     sets = keep(texts.join(keys.select("doc_id"), "doc_id", "left_semi").mapInPandas(_sets, "doc_id long, items array<int>"), "sets")
-    mixed = mixed.join(keys.join(sets, "doc_id"), "doc_id")
-    side = lambda name: [F.col(c).alias(f"{c}_{name}") for c in ("doc_id", "component", "n", "keys", "items")]
+    alone = sets.select("doc_id", F.explode("items").alias("item")).groupBy("item").agg(F.count("*").alias("texts"), F.min("doc_id").alias("doc_id"))
+    private = keep(alone.where("texts = 1").groupBy("doc_id").agg(F.count("*").alias("private")), "private")
+    keys = keys.join(private, "doc_id", "left").withColumn("private", F.coalesce("private", F.lit(0)))
+    mixed = mixed.join(keys, "doc_id").withColumn("held", F.col("n") - F.col("private")).where(f"100 * held >= {MIN_SIMILARITY_PCT} * n").join(sets, "doc_id")
+    side = lambda name: [F.col(c).alias(f"{c}_{name}") for c in ("doc_id", "component", "n", "held", "keys", "items")]
     once = "key = array_min(array_intersect(keys_a, keys_b))"  # a pair that meets under several keys is compared under one
     rest = (
         mixed.where("component != largest").select("key", *side("a")).join(mixed.select("key", "largest", *side("b")), "key")

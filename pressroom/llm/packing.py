@@ -27,6 +27,7 @@ from .tokens import WordEncoder
 
 SEQUENCE_TOKENS = 2048
 STEP = 8
+DOCUMENTS_AT_ONCE = 1000
 END_OF_DOCUMENT = (1).to_bytes(4, "little")
 PIECES = (
     "doc_id long, start long, length long, ids binary, ids_crc32 long, doc_tokens long,"
@@ -43,7 +44,7 @@ def _cutter(tokenizer_path: str) -> Callable[[Iterator[pd.DataFrame]], Iterator[
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encoder, part, seen = WordEncoder(tokenizer_path), TaskContext.get().partitionId(), {}
         width = id_type(encoder.tokenizer.get_vocab_size())
-        for batch in batches:
+        for batch in (whole.iloc[at : at + DOCUMENTS_AT_ONCE] for whole in batches for at in range(0, len(whole), DOCUMENTS_AT_ONCE)):
             rows = []
             for doc_id, text in zip(batch["doc_id"], batch["text"]):
                 ids = encoder.encode(text) + END_OF_DOCUMENT
