@@ -14,9 +14,10 @@ import json
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ..functions.scoring import HYBRID_WEIGHTS, round_half_away
 from ..functions.times import utc_date
 from ..operators import candidate_ranking, model_ranking, ranking, sampling, signals, training
 from ..operators.frames import side_by_side
@@ -502,3 +503,61 @@ def recommendation_diversity(spark: SparkSession, tables_dir: str) -> DataFrame:
     n = F.col("n_items")
     mean_sim = F.when(n > 1, (F.coalesce(F.col("sum_sq"), F.lit(0.0)) - F.col("self_sq")) / (n * (n - 1)))
     return out.select("user_id", "n_items", mean_sim.alias("mean_similarity"), (F.lit(1.0) - mean_sim).alias("diversity"))
+
+
+def explained_lists(lists: DataFrame, labels: DataFrame) -> DataFrame:
+    """Display form of model lists: percentages, weights, date text and age label."""
+    w = HYBRID_WEIGHTS
+    return lists.join(labels.select("item_id", F.col("label").alias("age_label")), "item_id", "left").select(
+        "user_id", "rank", "item_id", "strategy",
+        round_half_away(F.col("score"), 4).alias("score"),
+        round_half_away(F.col("model_score") * 100, 1).alias("model_percent"),
+        round_half_away(F.col("popularity") * 100, 1).alias("popularity_percent"),
+        "recency",
+        *[F.lit(w[part]).alias(f"weight_{part}") for part in ("model", "popularity", "recency")],
+        F.date_format("published_on", "yyyy-MM-dd").alias("published_on"),
+        "age_label",
+    )
+
+
+def explain_model_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every personal recommendation with the components of its score."""
+    inp = ranking_inputs(spark, tables_dir)
+    return explained_lists(hybrid_lists(inp, trained_model(inp), 5), inp.labels)
+
+
+def list_novelty(lists: DataFrame, rankable: DataFrame) -> DataFrame:
+    """Mean popularity rank of each user's articles; equally read articles share the best rank.
+
+    An article's rank follows from its number of views, so ranks are worked out
+    on one row per distinct number, not on the articles."""
+    levels = rankable.groupBy("n_views").agg(F.count(F.lit(1)).alias("n"))
+    more_read = F.sum("n").over(Window.orderBy(F.desc("n_views")).rowsBetween(Window.unboundedPreceding, -1))
+    ranks = levels.select("n_views", (F.coalesce(more_read, F.lit(0)) + 1).alias("popularity_rank"))
+    ranked = rankable.select("item_id", "n_views").join(ranks, "n_views").select("item_id", "popularity_rank")
+    return lists.join(ranked, "item_id").groupBy("user_id").agg(
+        F.count(F.lit(1)).alias("n_items"), F.avg("popularity_rank").alias("mean_rank")
+    )
+
+
+def recommendation_novelty(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per user, how little read the recommended articles are."""
+    inp = ranking_inputs(spark, tables_dir)
+    return list_novelty(hybrid_lists(inp, trained_model(inp), 5), inp.rankable)
+
+
+def coverage_by_week(recommended: DataFrame, dated: DataFrame) -> DataFrame:
+    """Of the articles published in each week (from Monday, UTC), how many occur in ``recommended`` (item_id)."""
+    week = F.date_trunc("week", utc_date(F.col("published_at"))).cast("date")
+    reached = recommended.select("item_id").distinct().withColumn("reached", F.lit(True))
+    weeks = dated.select("item_id", week.alias("week_start")).join(reached, "item_id", "left").groupBy("week_start").agg(
+        F.count(F.lit(1)).alias("n_articles"), F.count("reached").alias("n_recommended")
+    )
+    return weeks.withColumn("coverage", F.col("n_recommended") / F.col("n_articles"))
+
+
+def catalogue_coverage_by_period(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of each week's articles that reach any model or cold-start list."""
+    inp = ranking_inputs(spark, tables_dir)
+    lists = hybrid_lists(inp, trained_model(inp), 5).select("item_id")
+    return coverage_by_week(lists.union(ranking.cold_start_recommendations(inp.rankable).select("item_id")), inp.dated_times)

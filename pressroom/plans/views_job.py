@@ -1,10 +1,11 @@
-"""Batch analytics over the clean page views and the merged user histories."""
+"""Batch analytics over the page views and the reading histories."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..operators import approx, interactions, signals
+from ..operators import also_read, approx, engagement, interactions, replay, signals
+from ..streaming.ingest import clean_views, ingest_tables
 from ..streaming.views import clean_page_views
 from .context import Inputs
 
@@ -42,3 +43,26 @@ def recent_reads(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each user's last five distinct catalogue articles, latest first."""
     inp = Inputs(spark, tables_dir)
     return interactions.recent_reads(inp.interactions, inp.item_index)
+
+
+def also_read_articles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every article, the five others that its readers also read most."""
+    return also_read.also_read_articles(Inputs(spark, tables_dir).seen)
+
+
+def article_engagement_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Reads, readers, clicks, time and scroll depth of every article."""
+    inp = Inputs(spark, tables_dir)
+    return engagement.article_engagement_report(inp.clean_logs, inp.current)
+
+
+def signals_at_view_time(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every ingested view of a known reader, the ranking signals as they stood at that moment."""
+    views = clean_views(spark, ingest_tables(spark, tables_dir))
+    return replay.signals_at_view_time(views, Inputs(spark, tables_dir).dated_times)
+
+
+def tune_cold_start_weights(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Replay all view days and compare eleven weightings of popularity and recency."""
+    views = clean_views(spark, ingest_tables(spark, tables_dir))
+    return replay.tune_cold_start_weights(views, Inputs(spark, tables_dir).dated_times)

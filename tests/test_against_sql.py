@@ -9,13 +9,16 @@ import pytest
 
 from conftest import assert_matches_sql
 from pressroom.operators import (
+    also_read,
     catalogue,
+    engagement,
     features,
     indexing,
     interactions,
     prepare,
     quality,
     ranking,
+    replay,
     signals,
 )
 from pressroom.operators import approx as approx_ops
@@ -65,6 +68,10 @@ CASES = {
     "cold_start_minmax": (model_job.cold_start_minmax, ranking.cold_start_minmax_sql()),
     "unseen_candidates": (model_job.unseen_candidates, indexing.UNSEEN_CANDIDATES_SQL),
     "user_directory_page": (model_job.user_directory_page, indexing.USER_DIRECTORY_PAGE_SQL),
+    "also_read_articles": (views_job.also_read_articles, also_read.ALSO_READ_ARTICLES_SQL),
+    "article_engagement_report": (views_job.article_engagement_report, engagement.ARTICLE_ENGAGEMENT_REPORT_SQL),
+    "signals_at_view_time": (views_job.signals_at_view_time, replay.SIGNALS_AT_VIEW_TIME_SQL),
+    "tune_cold_start_weights": (views_job.tune_cold_start_weights, replay.TUNE_COLD_START_WEIGHTS_SQL),
     "recent_reads": (views_job.recent_reads, indexing.RECENT_READS_SQL),
     "decayed_popularity": (views_job.decayed_popularity, signals.decayed_popularity_sql()),
     "approx_top_pages": (views_job.approx_top_pages, approx_ops.APPROX_TOP_PAGES_SQL),
