@@ -9,6 +9,7 @@ dictionary has seen.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
@@ -22,11 +23,11 @@ from pressroom.sources.shipping import ship_package
 
 from .tables import corpus_table
 
-# Training reads at most this many labelled texts of each class, and this many characters of each.
-SAMPLE_PER_CLASS = 1500
-SAMPLE_CHARS = 50_000
 # A dictionary helps most at the start of its input, so texts are compressed in blocks of equal size.
 BLOCK_BYTES = 2048
+# Training reads at most this many labelled texts of each class, and this many blocks from anywhere in each.
+SAMPLE_PER_CLASS = 1500
+SAMPLE_BLOCKS = 24
 DICTIONARY_BYTES = 65_536
 LEVEL = 3
 # A short text's difference is drawn towards that of an ordinary good text of this many bytes.
@@ -48,7 +49,7 @@ class QualityModel:
         if self.constant is not None:
             return lambda text: self.constant
         gain = _gain(self.good, self.bad)
-        return lambda text: float(1 / (1 + np.exp(-np.clip(self.slope * gain(text) + self.offset, -30, 30))))
+        return lambda text: float(1 / (1 + np.exp(-np.clip(self.slope * gain(_blocks(text)) + self.offset, -30, 30))))
 
 
 def _blocks(text: str | None) -> list[bytes]:
@@ -56,16 +57,22 @@ def _blocks(text: str | None) -> list[bytes]:
     return [data[at : at + BLOCK_BYTES] for at in range(0, len(data), BLOCK_BYTES)]
 
 
-def _gain(good: bytes, bad: bytes) -> Callable[[str | None], float]:
-    """Bytes that the good dictionary saves over the bad one, per byte of text."""
+def sampled_blocks(text: str | None) -> list[bytes]:
+    """At most ``SAMPLE_BLOCKS`` blocks of a whole text in their order, chosen by a hash of their bytes."""
+    blocks = _blocks(text)
+    chosen = sorted(range(len(blocks)), key=lambda k: (zlib.crc32(blocks[k]), k))[:SAMPLE_BLOCKS]
+    return [blocks[k] for k in sorted(chosen)]
+
+
+def _gain(good: bytes, bad: bytes) -> Callable[[list[bytes]], float]:
+    """Bytes that the good dictionary saves over the bad one, per byte of a text given in blocks."""
     packers = []
     for content in (good, bad):
         dictionary = zstandard.ZstdCompressionDict(content)
         dictionary.precompute_compress(level=LEVEL)
         packers.append(zstandard.ZstdCompressor(level=LEVEL, dict_data=dictionary, write_content_size=False, write_dict_id=False))
 
-    def gain(text: str | None) -> float:
-        blocks = _blocks(text)
+    def gain(blocks: list[bytes]) -> float:
         with_good, with_bad = (sum(len(p.compress(b)) for b in blocks) for p in packers)
         size = sum(map(len, blocks))
         return (with_bad - with_good + SMOOTHING_BYTES * SMOOTHING_GAIN) / (size + SMOOTHING_BYTES)
@@ -73,8 +80,8 @@ def _gain(good: bytes, bad: bytes) -> Callable[[str | None], float]:
     return gain
 
 
-def _dictionary(texts: list[str]) -> bytes:
-    blocks = [b for t in texts for b in _blocks(t)]
+def _dictionary(texts: list[list[bytes]]) -> bytes:
+    blocks = [block for text in texts for block in text]
     try:
         return zstandard.train_dictionary(DICTIONARY_BYTES, blocks).as_bytes()
     except zstandard.ZstdError:  # too little text to train on: the text itself serves as dictionary
@@ -99,17 +106,26 @@ def train_quality_model(docs: DataFrame, labels: DataFrame) -> QualityModel:
 
     The sample is fixed by a hash of doc_id. Half of it builds the
     dictionaries, the other half fits the curve, weighted by how common the
-    classes are among all labels. Null ids and labels are left out.
+    classes are among all labels. Null ids and labels are left out; repeated
+    labels count once, and rows that share an id give one text.
     """
-    labels = labels.select(F.col("doc_id").cast("long").alias("doc_id"), "quality").where("doc_id is not null and quality in (0, 1)")
+    ship_package(docs.sparkSession)
+    labels = labels.select(F.col("doc_id").cast("long").alias("doc_id"), "quality").where("doc_id is not null and quality in (0, 1)").distinct()
     count = {r["quality"]: r["count"] for r in labels.groupBy("quality").count().collect()}
     if len(count) < 2:
         return QualityModel(constant=float(max(count, default=1)))
     order = F.xxhash64("doc_id")
     chosen = [labels.where(F.col("quality") == q).orderBy(order, "doc_id").limit(SAMPLE_PER_CLASS) for q in (0, 1)]
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.left(F.coalesce("text", F.lit("")), F.lit(SAMPLE_CHARS)).alias("text"))
-    rows = sorted((r["doc_id"], r["quality"], r["text"]) for r in texts.join(F.broadcast(chosen[0].union(chosen[1])), "doc_id").collect())
-    of = {q: [text for _, quality, text in rows if quality == q] for q in (0, 1)}
+
+    @F.pandas_udf("array<binary>")
+    def blocks(texts: pd.Series) -> pd.Series:
+        return texts.map(sampled_blocks)
+
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+    labelled = texts.join(F.broadcast(chosen[0].union(chosen[1])), "doc_id").select("doc_id", "quality", blocks("text").alias("blocks"))
+    rows = labelled.groupBy("doc_id", "quality").agg(F.min("blocks").alias("blocks")).collect()
+    rows.sort(key=lambda r: (r["doc_id"], r["quality"]))
+    of = {q: [[bytes(b) for b in r["blocks"]] for r in rows if r["quality"] == q] for q in (0, 1)}
     if not of[0] or not of[1]:
         return QualityModel(constant=float(bool(of[1]) or not of[0]))
     good, bad = _dictionary(of[1][::2]), _dictionary(of[0][::2])
@@ -120,7 +136,9 @@ def train_quality_model(docs: DataFrame, labels: DataFrame) -> QualityModel:
 
 
 def score_texts(docs: DataFrame, model: QualityModel, column: str = "score") -> DataFrame:
-    """``docs`` with the probability that each whole text is good; null texts score like empty ones."""
+    """``docs`` with the probability that each whole text is good.
+
+    Null texts score like empty ones, repeated rows alike; an empty table gives no rows."""
     spark = docs.sparkSession
     ship_package(spark)
     shared = spark.sparkContext.broadcast(model)
