@@ -1,9 +1,10 @@
 """Chat formatting from reply trees.
 
 Messages point to the message they answer. Self-joins that double their reach
-each time give every last message the whole path from the first; the paths of
-a tree are ranked by score, and each chosen one becomes a single conversation
-in which every turn is marked and the assistant's texts are known by position.
+each time give every last message the length and score of its path from the
+first; the paths of a tree are ranked by them. The same links lead back along
+each chosen path, which becomes a single conversation in which every turn is
+marked and the assistant's texts are known by position.
 """
 
 from __future__ import annotations
@@ -32,59 +33,73 @@ def unescaped(text: Column) -> Column:
     return text
 
 
-def reply_paths(messages: DataFrame) -> DataFrame:
-    """(tree_id, message_id, parent_id, score) to one row per last message: tree_id, path (first to last), path_score.
+def reply_branches(messages: DataFrame) -> tuple[DataFrame, list[DataFrame]]:
+    """(tree_id, message_id, parent_id, score) to one row per last message, and the links to walk back from it.
 
-    Each round replaces a message's link by the link of the message it points
-    to and joins their paths, so a chain of n messages takes log2(n) rounds. A
-    message whose parent is missing starts its own path. Messages in a circle
-    have no start and give no path.
+    A row holds tree_id, message_id, depth (messages from the first to this
+    one) and path_score (their mean score). The k-th table of links leads from
+    a message to the one 2**k replies before it. Each round joins the links to
+    themselves, so a chain of n messages takes log2(n) rounds, and no message
+    stores its path. A message whose parent is missing starts its own path.
+    Messages in a circle, or below one, have no start and give no row.
     """
     nodes = messages.select("tree_id", "message_id", "parent_id", F.coalesce("score", F.lit(0.0)).alias("score"))
     parents = nodes.select(F.col("message_id").alias("parent_id"), F.lit(True).alias("known")).distinct()
-    state = keep(
-        nodes.join(parents, "parent_id", "left").select(
-            "tree_id", "message_id", F.when(F.col("known"), F.col("parent_id")).alias("up"), F.array("message_id").alias("path"), F.col("score").alias("total")
-        ),
-        "paths",
-    )
-    answered = keep(state.where("up is not null").select(F.col("up").alias("message_id")).distinct(), "answered")
-    while state.where("up is not null").take(1):
-        above = state.select(F.col("message_id").alias("up"), F.col("up").alias("next"), F.col("path").alias("before"), F.col("total").alias("more"))
-        joined = state.join(above, "up", "left").select(
-            "tree_id", "message_id", F.col("next").alias("up"), F.concat(F.coalesce("before", F.array().cast("array<string>")), "path").alias("path"),
-            (F.col("total") + F.coalesce("more", F.lit(0.0))).alias("total"),
+    up = F.when(F.col("known"), F.col("parent_id")).alias("up")
+    state = keep(nodes.join(parents, "parent_id", "left").select("tree_id", "message_id", up, F.lit(1).cast("long").alias("depth"), F.col("score").alias("total")), "links")
+    answered = state.where("up is not null").select(F.col("up").alias("message_id")).distinct()
+    links, unfinished = [], None
+    # Every round ends the shortest unfinished chains; once none ends, only circles and what hangs on them are left.
+    while (left := state.where("up is not null").count()) not in (0, unfinished):
+        unfinished = left
+        links.append(state.where("up is not null").select("message_id", "up"))
+        above = state.select(F.col("message_id").alias("up"), F.col("up").alias("next"), F.col("depth").alias("more"), F.col("total").alias("more_total"))
+        state = keep(
+            state.join(above, "up", "left").select(
+                "tree_id", "message_id", F.col("next").alias("up"), (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth"),
+                (F.col("total") + F.coalesce("more_total", F.lit(0.0))).alias("total"),
+            ),
+            "links",
         )
-        state = keep(joined.where("size(array_distinct(path)) = size(path)"), "paths")
-    return state.join(answered, "message_id", "left_anti").select("tree_id", "path", (F.col("total") / F.size("path")).alias("path_score"))
+    last = state.where("up is null").join(answered, "message_id", "left_anti")
+    return last.select("tree_id", "message_id", "depth", (F.col("total") / F.col("depth")).alias("path_score")), links
+
+
+def messages_on_paths(last: DataFrame, links: list[DataFrame]) -> DataFrame:
+    """(tree_id, path_rank, message_id, place) of every message from the first to each given last one.
+
+    The longest links go first, and each shorter one doubles the messages found."""
+    found = last
+    for k in reversed(range(len(links))):
+        here = F.struct("message_id", "place")
+        before = F.struct(F.col("up").alias("message_id"), (F.col("place") - (1 << k)).alias("place"))
+        both = F.when(F.col("up").isNull(), F.array(here)).otherwise(F.array(here, before))
+        found = found.join(links[k], "message_id", "left").select("tree_id", "path_rank", F.inline(both))
+    return found
 
 
 def format_conversations(messages: DataFrame, paths_per_tree: int = 1) -> DataFrame:
     """(tree_id, message_id, parent_id, role, text, score) to (tree_id, path_rank, formatted, loss_spans).
 
     The best ``paths_per_tree`` paths of each tree are formatted, by mean
-    score, then length. ``loss_spans`` holds start and length, in characters of
-    ``formatted``, of each assistant text. message_id is a string, unique in
-    the table. Null texts and roles count as empty; an empty table gives no rows.
+    score, then length, then the id of the last message. ``loss_spans`` holds
+    start and length, in characters of ``formatted``, of each assistant text.
+    message_id is a string, unique in the table. Null texts and roles count as
+    empty; other columns are ignored; an empty table gives no rows.
     """
-    best = Window.partitionBy("tree_id").orderBy(F.desc("path_score"), F.size("path").desc(), "path")
-    chosen = reply_paths(messages).withColumn("path_rank", F.row_number().over(best)).where(F.col("path_rank") <= paths_per_tree)
-    places = keep(chosen.select("tree_id", "path_rank", F.posexplode("path").alias("place", "message_id")), "places")
+    branches, links = reply_branches(messages)
+    best = Window.partitionBy("tree_id").orderBy(F.desc("path_score"), F.desc("depth"), "message_id")
+    chosen = branches.withColumn("path_rank", F.row_number().over(best)).where(F.col("path_rank") <= paths_per_tree)
+    places = messages_on_paths(chosen.select("tree_id", "path_rank", "message_id", (F.col("depth") - 1).alias("place")), links)
     said = messages.select("message_id", escaped(F.coalesce("role", F.lit(""))).alias("role"), escaped(F.coalesce("text", F.lit(""))).alias("text"))
-    turn = F.struct("place", "role", F.concat(F.lit(TURN), "role", F.lit(TEXT), "text", F.lit(END)).alias("marked"), F.length("text").alias("chars"))
-    turns = places.join(said, "message_id").groupBy("tree_id", "path_rank").agg(F.array_sort(F.collect_list(turn)).alias("turns"))
-    span = lambda end, t: F.struct((end - t["chars"] - len(END)).alias("start"), t["chars"].alias("length"))
-
-    def step(state: Column, t: Column) -> Column:
-        end = state["at"] + F.length(t["marked"])
-        new = F.when(t["role"] == LEARNT_ROLE, F.array(span(end, t)))
-        return F.struct(end.alias("at"), F.concat(state["spans"], F.coalesce(new, F.array().cast("array<struct<start:int,length:int>>"))).alias("spans"))
-
-    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start:int,length:int>>").alias("spans"))
-    return turns.select(
-        "tree_id", "path_rank", F.array_join(F.transform("turns", lambda t: t["marked"]), "").alias("formatted"),
-        F.aggregate("turns", start, step)["spans"].alias("loss_spans"),
-    )
+    marked = F.concat(F.lit(TURN), "role", F.lit(TEXT), "text", F.lit(END))
+    turns = places.join(said, "message_id").select("tree_id", "path_rank", "place", "role", marked.alias("marked"), F.length("text").alias("length"))
+    upto = Window.partitionBy("tree_id", "path_rank").orderBy("place")
+    start = F.sum(F.length("marked")).over(upto).cast("int") - F.col("length") - len(END)
+    turn = F.struct("place", "marked", (F.col("role") == LEARNT_ROLE).alias("learnt"), "start", "length")
+    whole = turns.withColumn("start", start).groupBy("tree_id", "path_rank").agg(F.array_sort(F.collect_list(turn)).alias("turns"))
+    spans = F.transform(F.filter("turns", lambda t: t["learnt"]), lambda t: F.named_struct(F.lit("start"), t["start"], F.lit("length"), t["length"]))
+    return whole.select("tree_id", "path_rank", F.array_join(F.transform("turns", lambda t: t["marked"]), "").alias("formatted"), spans.alias("loss_spans"))
 
 
 def read_turns(formatted: Column) -> Column:

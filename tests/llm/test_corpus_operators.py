@@ -232,6 +232,14 @@ def test_quality_model_separates_held_out_texts(spark, empty):
     assert quality_classifier.train_quality_model(empty, labels.limit(0)).constant == 1.0
 
 
+def test_training_reads_late_parts_of_long_texts():
+    text = "".join(f"{k:08}" for k in range(100_000))
+    blocks = quality_classifier.sampled_blocks(text)
+    assert len(blocks) == quality_classifier.SAMPLE_BLOCKS and len(set(blocks)) == len(blocks)
+    assert max(int(b[:8]) for b in blocks) > 75_000 and [b[:8] for b in blocks] == sorted(b[:8] for b in blocks)
+    assert quality_classifier.sampled_blocks("short") == [b"short"] and quality_classifier.sampled_blocks(None) == []
+
+
 PIECES = packing.default_tokenizer().replace("word_bpe_49k.json", "piece_bpe_32k.model")
 
 
@@ -313,3 +321,34 @@ def test_best_branch_of_a_reply_tree_is_chosen(spark):
     frame = spark.createDataFrame(rows, "tree_id string, message_id string, parent_id string, role string, text string, score double")
     got = conversations.format_conversations(frame).select(conversations.read_turns(F.col("formatted")).alias("turns")).collect()
     assert [[tuple(t) for t in r.turns] for r in got] == [[("user", "q"), ("assistant", "good")]]
+
+
+def plain_paths(parent):
+    """Last message to its path from the first, by walking up; messages in or below a circle have none."""
+    paths = {}
+    for last in set(parent) - set(parent.values()):
+        path = [last]
+        while parent.get(path[-1]) in parent and len(path) <= len(parent):
+            path.append(parent[path[-1]])
+        if len(path) <= len(parent):
+            paths[last] = path[::-1]
+    return paths
+
+
+def test_every_path_of_random_reply_trees_is_found(spark):
+    rng = random.Random(4)
+    parent = {f"m{k}": f"m{rng.randrange(max(0, k - 3), k)}" if k % 29 else None for k in range(1, 150)}
+    parent |= {f"long{k}": f"long{k - 1}" if k else None for k in range(70)}
+    # A circle of three, and a chain that hangs on it.
+    parent |= {"x": "z", "y": "x", "z": "y", "below1": "x", "below2": "below1", "below3": "below2", "lost": "missing"}
+    # Made-up messages; the last two columns clash with names used on the way.
+    rows = [("t", m, p, rng.choice(["user", "assistant"]), f"text of {m}", rng.random(), 1, "up") for m, p in parent.items()]
+    frame = spark.createDataFrame(rows, "tree_id string, message_id string, parent_id string, role string, text string, score double, depth int, up string")
+    said = {r[1]: r for r in rows}
+    want = list(plain_paths(parent).values())
+    want.sort(key=lambda p: (-round(np.mean([said[m][5] for m in p]), 12), -len(p), p[-1]))
+    got = conversations.format_conversations(frame.repartition(5), paths_per_tree=len(rows)).orderBy("path_rank")
+    got = got.select("formatted", "loss_spans", conversations.read_turns(F.col("formatted")).alias("turns")).collect()
+    assert [[t.text for t in r.turns] for r in got] == [[said[m][4] for m in p] for p in want]
+    for r in got:
+        assert [r.formatted[s.start : s.start + s.length] for s in r.loss_spans] == [t.text for t in r.turns if t.role == "assistant"]
