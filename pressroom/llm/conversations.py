@@ -48,34 +48,34 @@ def reply_branches(messages: DataFrame) -> tuple[DataFrame, list[DataFrame]]:
     up = F.when(F.col("known"), F.col("parent_id")).alias("up")
     state = keep(nodes.join(parents, "parent_id", "left").select("tree_id", "message_id", up, F.lit(1).cast("long").alias("depth"), F.col("score").alias("total")), "links")
     answered = state.where("up is not null").select(F.col("up").alias("message_id")).distinct()
-    links, unfinished = [], None
-    # Every round ends the shortest unfinished chains; once none ends, only circles and what hangs on them are left.
+    finished, links, unfinished = state.where("up is null"), [], None
+    # Every round ends the shortest unfinished chains and leaves the finished ones alone; once none
+    # ends, only circles and what hangs on them are left.
     while (left := state.where("up is not null").count()) not in (0, unfinished):
         unfinished = left
-        links.append(state.where("up is not null").select("message_id", "up"))
-        above = state.select(F.col("message_id").alias("up"), F.col("up").alias("next"), F.col("depth").alias("more"), F.col("total").alias("more_total"))
-        state = keep(
-            state.join(above, "up", "left").select(
-                "tree_id", "message_id", F.col("next").alias("up"), (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth"),
-                (F.col("total") + F.coalesce("more_total", F.lit(0.0))).alias("total"),
-            ),
-            "links",
-        )
-    last = state.where("up is null").join(answered, "message_id", "left_anti")
+        open_ends = state.where("up is not null")
+        links.append(open_ends.select("message_id", "up"))
+        above = finished.union(open_ends).select(F.col("message_id").alias("up"), F.col("up").alias("next"), F.col("depth").alias("more"), F.col("total").alias("more_total"))
+        longer = open_ends.join(above, "up")
+        state = keep(longer.select("tree_id", "message_id", F.col("next").alias("up"), (F.col("depth") + F.col("more")).alias("depth"), (F.col("total") + F.col("more_total")).alias("total")), "links")
+        finished = finished.union(state.where("up is null"))
+    last = finished.join(answered, "message_id", "left_anti")
     return last.select("tree_id", "message_id", "depth", (F.col("total") / F.col("depth")).alias("path_score")), links
 
 
 def messages_on_paths(last: DataFrame, links: list[DataFrame]) -> DataFrame:
     """(tree_id, path_rank, message_id, place) of every message from the first to each given last one.
 
-    The longest links go first, and each shorter one doubles the messages found."""
-    found = last
+    The longest links go first, and each shorter one doubles the messages
+    found. A path joins in at the longest link that fits it."""
+    found = last.limit(0)
     for k in reversed(range(len(links))):
         here = F.struct("message_id", "place")
         before = F.struct(F.col("up").alias("message_id"), (F.col("place") - (1 << k)).alias("place"))
         both = F.when(F.col("up").isNull(), F.array(here)).otherwise(F.array(here, before))
+        found = found.union(last.where(F.col("place").between(1 << k, (2 << k) - 1)))
         found = found.join(links[k], "message_id", "left").select("tree_id", "path_rank", F.inline(both))
-    return found
+    return found.union(last.where("place = 0").select("tree_id", "path_rank", "message_id", "place"))
 
 
 def format_conversations(messages: DataFrame, paths_per_tree: int = 1) -> DataFrame:
@@ -90,7 +90,8 @@ def format_conversations(messages: DataFrame, paths_per_tree: int = 1) -> DataFr
     branches, links = reply_branches(messages)
     best = Window.partitionBy("tree_id").orderBy(F.desc("path_score"), F.desc("depth"), "message_id")
     chosen = branches.withColumn("path_rank", F.row_number().over(best)).where(F.col("path_rank") <= paths_per_tree)
-    places = messages_on_paths(chosen.select("tree_id", "path_rank", "message_id", (F.col("depth") - 1).alias("place")), links)
+    last = keep(chosen.select("tree_id", "path_rank", "message_id", (F.col("depth") - 1).alias("place")), "chosen")
+    places = messages_on_paths(last, links)
     said = messages.select("message_id", escaped(F.coalesce("role", F.lit(""))).alias("role"), escaped(F.coalesce("text", F.lit(""))).alias("text"))
     marked = F.concat(F.lit(TURN), "role", F.lit(TEXT), "text", F.lit(END))
     turns = places.join(said, "message_id").select("tree_id", "path_rank", "place", "role", marked.alias("marked"), F.length("text").alias("length"))
