@@ -293,3 +293,64 @@ def test_example_stats_count_and_judge(spark):
     assert tuple(stats) == (3, 1, 2, 2, 2, 2, 2, True)
     assert not sampling.example_stats(examples, spark.range(2), spark.range(3)).first().passed
     assert not sampling.example_stats(examples.limit(0), spark.range(2), spark.range(3)).first().passed
+
+
+def _spread_model(spark, n_users: int, n_items: int, spread: float):
+    """A scorer with random weights, and users whose embeddings lie ``spread`` apart."""
+    cfg = scorer.ScorerConfig()
+    rng = np.random.default_rng(5)
+    emb = lambda name, n, size: spark.createDataFrame(
+        pd.DataFrame({name: range(n), "vec": rng.normal(0.01, size, (n, cfg.embedding_dim)).tolist()}), f"{name} long, vec array<double>"
+    )
+    model = training.Model(cfg, scorer.init_dense(3, cfg), emb("user_idx", n_users, spread), emb("item_idx", n_items, 0.3), 3)
+    users = spark.range(n_users).select(
+        F.col("id").alias("user_idx"), F.concat(F.lit("u"), "id").alias("user_id"), F.array("id", F.col("id") + 1).alias("seen"), F.lit(5).alias("k")
+    )
+    items = spark.createDataFrame(
+        pd.DataFrame({
+            "item_idx": range(n_items), "item_id": [f"a{i:05d}" for i in range(n_items)],
+            "features": rng.random((n_items, 3)).tolist(), "popularity": rng.random(n_items) ** 4, "recency": rng.integers(1, 6, n_items) / 5,
+        }),
+        "item_idx long, item_id string, features array<double>, popularity double, recency double",
+    )
+    return model, users, items
+
+
+@pytest.mark.parametrize("spread", [0.0, 1e-3, 0.5])
+def test_shortlists_give_the_lists_of_a_full_comparison(spark, monkeypatch, spread):
+    monkeypatch.setattr(model_ranking, "SHORTLIST_STEPS", (20, 60))
+    model, users, items = _spread_model(spark, 60, 900, spread)
+    short = model_ranking.rank_with_model(model, users, items, True)
+    full = model_ranking.rank_with_model(model, users, items, True, n_blocks=3)
+    cols = ["user_idx", "rank", "item_idx", "item_id", "score"]
+    got, want = (df.select(cols).toPandas().sort_values(cols, ignore_index=True) for df in (short, full))
+    assert len(want) == 300
+    pd.testing.assert_frame_equal(got, want, check_dtype=False)
+
+
+def test_similar_users_are_scored_against_few_articles():
+    """Work per user must not grow with the catalogue where the first articles decide the list."""
+    n, scored = 10_000, []
+    items = pd.DataFrame({"item_idx": range(n), "bound": np.linspace(1.0, 0.0, n)})
+    users = pd.DataFrame({"user_idx": range(30), "user_id": "u", "k": 3})
+
+    def rank(users, items):
+        scored.append(len(users) * len(items))
+        best = users.merge(items.head(3), how="cross")
+        return best.assign(score=best["bound"] - 1e-5)
+
+    lists = model_ranking._shortlist_fn(rank)(users, items)
+    assert len(lists) == 90 and sum(scored) < 30 * n / 20
+
+
+def test_score_limits_hold_for_every_user_within_reach():
+    cfg = scorer.ScorerConfig()
+    rng = np.random.default_rng(6)
+    w = scorer.init_dense(3, cfg)
+    middle, parts = rng.normal(0, 0.2, cfg.hidden1), rng.normal(0, 0.2, (200, cfg.hidden1))
+    for radius in (1e-4, 1e-2, 0.3):
+        step = rng.normal(size=(50, cfg.hidden1))
+        near = middle + radius * step / np.linalg.norm(step, axis=1, keepdims=True)
+        logit, reach = scorer.logits_around(middle, parts, radius, w, cfg)
+        p = scorer.predict_from_parts(near, parts, w, cfg)
+        assert (np.abs(np.log(p / (1 - p)) - logit) <= reach + 1e-9).all()
