@@ -145,3 +145,12 @@ def test_ranking_reads_stored_signals_until_inputs_change(spark, sf001, inputs):
     first, again = (signals_job.ranking_inputs(spark, sf001).rankable for _ in range(2))
     assert first.inputFiles() == again.inputFiles() and not [f for f in again.inputFiles() if "reading_logs" in f]
     assert sorted(map(tuple, again.collect())) == sorted(map(tuple, inputs.rankable.collect()))
+
+
+def test_unread_pairs_are_made_after_the_last_shuffle(spark):
+    seen = spark.createDataFrame([("a", 0, 1), ("a", 0, 2), ("b", 1, 0)], "user_id string, user_idx long, item_idx long")
+    index = spark.range(4).selectExpr("concat('i', id) AS item_id", "id AS item_idx")
+    pairs = model_job.unseen_pairs(seen, index)
+    assert sorted((r.user_id, r.item_idx) for r in pairs.collect()) == [("a", 0), ("a", 3), ("b", 1), ("b", 2), ("b", 3)]
+    plan = pairs._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Generate inline") < plan.index("Join")
