@@ -89,7 +89,7 @@ def initial_vector(idx: Column, cfg: S.ScorerConfig, salt: int) -> Column:
 def _stack(series: pd.Series, width: int) -> np.ndarray:
     if len(series) == 0:
         return np.zeros((0, width))
-    return np.stack([np.asarray(v, dtype=float) for v in series.values]) if width else np.zeros((len(series), 0))
+    return np.concatenate(series.to_list()).reshape(-1, width).astype(float, copy=False) if width else np.zeros((len(series), 0))
 
 
 def _measures(shard: D.Shard, w: dict, cfg: S.ScorerConfig) -> list[list[float]]:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -47,3 +48,13 @@ def test_measured_losses_are_those_of_the_returned_model(spark, tmp_path):
     users, items = model.user_emb.toPandas(), model.item_emb.toPandas()
     assert sorted(users.user_idx) == list(range(n_users)) and sorted(items.item_idx) == list(range(n_items))
     assert {len(v) for v in [*users.vec, *items.vec]} == {cfg.embedding_dim}
+
+
+def test_vectors_are_not_converted_one_by_one(monkeypatch):
+    """Scoring stacks the vectors of every example, so a call for each would cost more than the arithmetic."""
+    rows, calls, convert = [np.arange(3, dtype=np.float32) + i for i in range(50)], [], np.asarray
+    monkeypatch.setattr(np, "asarray", lambda *args, **named: calls.append(1) or convert(*args, **named))
+    stacked = training._stack(pd.Series(rows), 3)
+    made = len(calls)
+    assert np.array_equal(stacked, np.stack(rows)) and stacked.dtype == float
+    assert made < len(rows)
