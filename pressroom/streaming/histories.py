@@ -68,12 +68,12 @@ def histories(spark: SparkSession, root: str) -> DataFrame:
 def refresh_reading_histories(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """Fold the ingested page views into the logged histories and return the stored result.
 
-    The table is kept for the folder of input tables, so a later call adds what has arrived since."""
+    The table is kept for the folder of input tables, so a later call adds what has arrived since.
+    Logs and views are merged together, because nearly every bucket has news from both."""
     inp = Inputs(spark, tables_dir)
     root = root or job_folder(spark, "reading_histories", key=hashlib.sha256(inp.tables_dir.encode()).hexdigest()[:32])
     views = clean_views(spark, ingest_tables(spark, tables_dir))
-    merge_reads(spark, root, logged_reads(inp.clean_logs))
-    merge_reads(spark, root, viewed_reads(views))
+    merge_reads(spark, root, logged_reads(inp.clean_logs).union(viewed_reads(views)))
     return histories(spark, root)
 
 

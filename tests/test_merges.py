@@ -6,6 +6,7 @@ import random
 import tempfile
 from datetime import datetime, timedelta
 from functools import reduce
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -73,6 +74,13 @@ def test_histories_merge_in_any_order_and_rewrite_only_changed_buckets(spark):
     assert sum(before[key] != after[key] for key in before) == 1
 
 
+def test_a_refresh_writes_the_histories_once(spark, odd):
+    root = scratch()
+    got = histories.refresh_reading_histories(spark, odd, root)
+    assert got.where("is_new_reader").count() > 0 and got.where("not is_new_reader").count() > 0
+    assert len(list(Path(root, buckets.COMMITS).glob("v=*"))) == 1
+
+
 @pytest.fixture(scope="module")
 def views(spark, odd):
     return clean_page_views(spark.read.parquet(f"{odd}/page_views.parquet")).checkpoint()
