@@ -18,43 +18,75 @@ from .ranking import top_k_per
 from .sqltext import with_ctes
 
 SECONDS_PER_BUCKET = 3600
+VIEWS_AT_ONCE = 1_000_000
 LIST_LENGTH = 5
 # Popularity counts for 0, 10, ..., 100 percent of the score.
 WEIGHT_STEPS = 10
 
 
-def count_known(asked: DataFrame, views: DataFrame, keys: list[str], out: str) -> DataFrame:
+def count_known(
+    asked: DataFrame, views: DataFrame, keys: list[str], out: str, of_key: DataFrame | None = None, most: int = VIEWS_AT_ONCE
+) -> DataFrame:
     """Adds ``out``: how many other ``views`` with the same ``keys`` were received before each row's ``viewed_at``.
 
     ``asked`` are rows of ``views``. Arrivals and questions are laid on one
-    time line, cut by key and hour. Each hour starts with the number of earlier
-    arrivals, so a task sorts one hour of a key however often it is viewed.
+    time line per key. Where a key has more than ``most`` views, its line is cut
+    by hour, and each hour starts with the number of earlier arrivals, so a task
+    never sorts a whole frequent key. ``of_key`` has further columns, at most one
+    row per key; they join the lines as rows, so the views are not shuffled for them.
     """
+    frequent = views.groupBy(*keys).count().where(F.col("count") > most).select(*keys, F.lit(True).alias("_frequent")).checkpoint()
     questions = asked.withColumn("_time", F.col("viewed_at")).withColumn("_arrived", F.lit(0).cast("long"))
     arrivals = views.select(*keys, F.col("received_at").alias("_time"), F.lit(1).cast("long").alias("_arrived"))
     line = questions.withColumn("_asked", F.lit(True)).unionByName(arrivals, allowMissingColumns=True)
-    line = line.withColumn("_hour", F.floor(F.unix_seconds("_time") / SECONDS_PER_BUCKET))
-    hours = line.groupBy(*keys, "_hour").agg(F.sum("_arrived").alias("n"))
+    hour = F.when(F.col("_frequent"), F.floor(F.unix_seconds("_time") / SECONDS_PER_BUCKET))
+    line = line.join(F.broadcast(frequent), keys, "left").withColumn("_hour", hour)
+    hours = line.where("_frequent").groupBy(*keys, "_hour").agg(F.sum("_arrived").alias("n"))
     earlier = F.sum("n").over(Window.partitionBy(*keys).orderBy("_hour").rowsBetween(Window.unboundedPreceding, -1))
     starts = hours.select(*keys, "_hour", F.coalesce(earlier, F.lit(0)).alias("_arrived"))
+    more = []
+    if of_key is not None:
+        more = [c for c in of_key.columns if c not in keys]
+        uncut = of_key.join(F.broadcast(frequent), keys, "left_anti")
+        starts = starts.join(of_key, keys, "left").unionByName(uncut, allowMissingColumns=True)
     # At equal times questions come first: a view received at that very moment is not known yet.
     order = [F.col("_time").asc_nulls_first(), F.col("_asked").desc_nulls_last()]
-    so_far = F.sum("_arrived").over(Window.partitionBy(*keys, "_hour").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0))
-    counted = line.unionByName(starts, allowMissingColumns=True).withColumn("_so_far", so_far).where("_asked")
+    part = Window.partitionBy(*keys, "_hour").orderBy(*order)
+    so_far = F.sum("_arrived").over(part.rowsBetween(Window.unboundedPreceding, 0))
+    whole = part.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    counted = line.drop("_frequent").unionByName(starts, allowMissingColumns=True)
+    counted = counted.withColumns({"_so_far": so_far, **{c: F.max(c).over(whole) for c in more}}).where("_asked")
     itself = (F.col("received_at") < F.col("viewed_at")).cast("long")
     return counted.withColumn(out, F.col("_so_far") - itself).drop("_time", "_arrived", "_asked", "_hour", "_so_far")
 
 
+def seen_before(asked: DataFrame, views: DataFrame) -> DataFrame:
+    """Adds ``seen_before``: whether another view by the same reader of the same article was received before ``viewed_at``.
+
+    The two earliest arrivals of each reader and article answer this for all their
+    views: a view that arrived in time itself needs the second one to be in time too.
+    """
+    keys = ["user_id", "item_id"]
+    place = F.row_number().over(Window.partitionBy(*keys).orderBy("received_at"))
+    earliest = views.select(*keys, "received_at").withColumn("_place", place).where(F.col("_place") <= 2)
+    # Structs also order missing times, which come first.
+    arrival = F.struct("received_at")
+    earliest = earliest.groupBy(*keys).agg(F.min(arrival).alias("_first"), F.max(F.when(F.col("_place") == 2, arrival)).alias("_second"))
+    itself, moment = F.col("received_at") < F.col("viewed_at"), F.struct(F.col("viewed_at").alias("received_at"))
+    seen = F.when(itself, F.coalesce(F.col("_second") < moment, F.lit(False))).when(~itself, F.col("_first") < moment)
+    return asked.join(earliest, keys).withColumn("seen_before", seen).drop("_first", "_second")
+
+
 def signals_at_view_time(views: DataFrame, dated: DataFrame) -> DataFrame:
     """Popularity, recency and the reader's past as known when each identified view happened."""
     views = views.select("view_id", "user_id", "item_id", "viewed_at", "received_at")
     identified = views.where(F.col("user_id").isNotNull())
-    known = count_known(identified, views, ["item_id"], "n_item_views")
+    known = count_known(identified, views, ["item_id"], "n_item_views", dated.select("item_id", "published_at"))
     known = count_known(known, identified, ["user_id"], "n_reader_views")
-    known = count_known(known, identified, ["user_id", "item_id"], "n_same")
+    known = seen_before(known, identified)
     age = seconds_between(F.col("viewed_at"), F.col("published_at")) / SECONDS_PER_DAY
-    return known.join(dated.select("item_id", "published_at"), "item_id", "left").select(
-        "view_id", "user_id", "item_id", "viewed_at", "n_item_views", "n_reader_views", (F.col("n_same") > 0).alias("seen_before"),
+    return known.select(
+        "view_id", "user_id", "item_id", "viewed_at", "n_item_views", "n_reader_views", "seen_before",
         F.when(F.col("published_at").isNotNull(), recency_tier(age)).alias("recency"),
     )
 

@@ -74,3 +74,23 @@ def test_later_views_change_no_earlier_signals(spark):
     assert of(views.limit(0)) == {}
     none = replay.tune_cold_start_weights(views.limit(0), dated).collect()
     assert [(r.popularity_percent, r.n_trials, r.n_hits, r.hit_rate, r.is_best) for r in none] == [(10 * s, 0, 0, 0.0, s == 10) for s in range(11)]
+
+
+def test_frequent_keys_are_counted_by_the_hour(spark):
+    start = datetime(2026, 6, 1, tzinfo=timezone.utc)
+    rows = [(k, "ab"[k % 5 == 0], start + timedelta(minutes=k * 37 % 300), start + timedelta(minutes=k * 37 % 300 + k % 90)) for k in range(60)]
+    views = spark.createDataFrame(rows, "view_id long, item_id string, viewed_at timestamp, received_at timestamp")
+    of_item = spark.createDataFrame([("a", 7), ("b", 8)], "item_id string, size int")
+    want = {k: (sum(i == j and r < v and k != m for m, j, _, r in rows), {"a": 7, "b": 8}[i]) for k, i, v, _ in rows}
+    for most in (5, 20, 100):
+        counted = replay.count_known(views, views, ["item_id"], "n", of_item, most=most).collect()
+        assert {r.view_id: (r.n, r["size"]) for r in counted} == want
+
+
+def test_repeated_reads_need_no_time_line(spark, monkeypatch):
+    """A time line moves every view twice; whether an article was seen before follows from its two earliest arrivals."""
+    lines, count = [], replay.count_known
+    monkeypatch.setattr(replay, "count_known", lambda *args: lines.append(args[2]) or count(*args))
+    views = spark.createDataFrame([], "view_id long, user_id string, item_id string, viewed_at timestamp, received_at timestamp")
+    assert replay.signals_at_view_time(views, spark.createDataFrame([], "item_id string, published_at timestamp")).isEmpty()
+    assert lines == [["item_id"], ["user_id"]]
