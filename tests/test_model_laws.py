@@ -328,6 +328,16 @@ def test_shortlists_give_the_lists_of_a_full_comparison(spark, monkeypatch, spre
     pd.testing.assert_frame_equal(got, want, check_dtype=False)
 
 
+def test_no_score_limit_exceeds_the_highest_score_of_an_article(spark):
+    """Limits above it keep popular articles from closing the lists of unusual users."""
+    model, _, items = _spread_model(spark, 60, 900, 0.5)
+    weights = {"model": 0.6, "popularity": 0.25, "recency": 0.15}
+    parts = model_ranking._item_parts(items, model)
+    listed = model_ranking._shortlists(parts, model, [0.0] * model.cfg.embedding_dim, [-9, 4], weights).toPandas()
+    highest = 0.6 + 0.25 * listed.popularity + 0.15 * listed.recency
+    assert len(listed) == 1_800 and (listed.bound <= highest + 1e-5).all()
+
+
 def test_similar_users_are_scored_against_few_articles():
     """Work per user must not grow with the catalogue where the first articles decide the list."""
     n, scored = 10_000, []
