@@ -22,7 +22,8 @@ INTEGER_PATTERN = r"^[+-]?[0-9]+$"
 
 
 def _json_entries(text: Column) -> Column:
-    return F.from_json(text, _JSON_STRINGS)
+    # text without a bracket is no array; that is found out far sooner than by a failing parser
+    return F.when(text.contains("["), F.from_json(text, _JSON_STRINGS))
 
 
 def _delimited_entries(text: Column) -> Column:

@@ -19,7 +19,10 @@ WHITE_SPACE_CLASS = (
     r"\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
 )
 
-_EDGE_WHITE_SPACE = f"^{WHITE_SPACE_CLASS}+|{WHITE_SPACE_CLASS}+$"
+# The same characters one by one.
+WHITE_SPACE = "".join(
+    map(chr, [*range(0x9, 0xE), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000])
+)
 
 # A term is a maximal run of two or more Unicode letters, decimal digits or
 # underscores.
@@ -27,8 +30,8 @@ TERM_PATTERN = r"[\p{L}\p{Nd}_]{2,}"
 
 
 def strip_white_space(col: Column) -> Column:
-    """Remove Unicode white space at both ends; Spark's ``trim`` only removes spaces."""
-    return F.regexp_replace(col, _EDGE_WHITE_SPACE, "")
+    """Remove Unicode white space at both ends; without a list of characters Spark only removes spaces."""
+    return F.btrim(col, F.lit(WHITE_SPACE))
 
 
 def normalize_id(col: Column) -> Column:

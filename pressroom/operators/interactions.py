@@ -16,8 +16,12 @@ from .sqltext import with_ctes
 
 
 def explode_reading_history(clean_logs: DataFrame) -> DataFrame:
-    """One row per history entry: user, 1-based position, article id; repeats kept."""
-    return clean_logs.select("user_id", F.posexplode("history").alias("pos0", "item_id")).select(
+    """One row per history entry: user, 1-based position, article id; repeats kept.
+
+    Rows without entries are dropped after they are exploded: a plain ``posexplode``
+    filters them out before, for which every history is parsed once more."""
+    entries = clean_logs.select("user_id", F.posexplode_outer("history").alias("pos0", "item_id"))
+    return entries.where(F.col("pos0").isNotNull()).select(
         "user_id", (F.col("pos0") + 1).cast("int").alias("pos"), "item_id"
     )
 

@@ -34,6 +34,11 @@ def test_history_encodings(spark):
     assert got == [["a", "b"], ["a", "b"], ["a", "b"], [], [], ["a", "b"], None, ["1", "x"], ["a", "c"], ["a", "b"]]
 
 
+def test_histories_are_parsed_once(spark, sf001):
+    plan = Inputs(spark, sf001).interactions._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.lower().count("jsontostructs") + plan.lower().count("from_json") == 1
+
+
 def test_engagement_lists_keep_positions(spark):
     # Made-up engagement texts: a bad entry stays in place as NULL.
     df = spark.createDataFrame([("1, x, 3",), ("[1,2]",), ("[1.5, 2]",), ("",), ("[]",)], "s string")
